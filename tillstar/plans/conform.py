@@ -182,8 +182,12 @@ def conform_products(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- orders
 
-def conform_orders(raw: DataFrame, check_widths: bool = True) -> DataFrame:
-    """The typed fact ``orders_table``: stray columns dropped, keys typed, every row kept."""
+def conform_orders(raw: DataFrame, check_widths: bool = True,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed fact ``orders_table``: stray columns dropped, keys typed, every row kept.
+
+    ``keep`` names raw columns to carry in front (such as ``level_0`` as row identity).
+    """
     cols = {
         "date_uuid": keys.canonical_uuid("date_uuid", "date_uuid"),
         "user_uuid": keys.canonical_uuid("user_uuid", "user_uuid"),
@@ -196,7 +200,7 @@ def conform_orders(raw: DataFrame, check_widths: bool = True) -> DataFrame:
         cols["card_number"] = keys.require_max_length("card_number", 19, "card_number")
         cols["store_code"] = keys.require_max_length("store_code", 12, "store_code")
         cols["product_code"] = keys.require_max_length("product_code", 11, "product_code")
-    return raw.select(*[cols[c].alias(c) for c in ORDER_COLUMNS])
+    return raw.select(*keep, *[cols[c].alias(c) for c in ORDER_COLUMNS])
 
 
 # ---------------------------------------------------------------- date times
