@@ -13,35 +13,33 @@ from pyspark.sql import DataFrame, functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
+                      row_bound: int | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast when it has at most ``row_limit`` rows.
 
-    The count runs one small job over the dimension; the decision is kept on
-    the DataFrame so repeated joins reuse it.
+    ``row_bound`` is a known upper bound on the rows of ``dim`` (such as the
+    row count of the raw table it was cleaned from, which Parquet answers
+    from file metadata); without one, the dimension itself is counted.
     """
-    cached = getattr(dim, "_tillstar_rows", None)
-    rows = cached if cached is not None else dim.count()
-    try:
-        dim._tillstar_rows = rows
-    except AttributeError:
-        pass
+    rows = row_bound if row_bound is not None else dim.count()
     return F.broadcast(dim) if rows <= row_limit else dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   small: bool = False, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   small: bool = False, row_limit: int = BROADCAST_ROW_LIMIT,
+                   row_bound: int | None = None) -> DataFrame:
     """Join the fact to one dimension on ``key``; null keys never match.
 
     ``small`` marks a dimension whose size does not grow with sales; it is
     broadcast after a size check. Other dimensions use a shuffle join.
     """
-    right = bounded_broadcast(dim, row_limit) if small else dim
+    right = bounded_broadcast(dim, row_limit, row_bound) if small else dim
     return fact.join(right, on=key, how=how)
 
 
 def keep_matching(fact: DataFrame, dim: DataFrame, key: str, small: bool = False,
-                  row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  row_limit: int = BROADCAST_ROW_LIMIT, row_bound: int | None = None) -> DataFrame:
     """Keep fact rows whose key exists in the dimension, using none of its columns."""
     keys = dim.select(key)
-    right = bounded_broadcast(keys, row_limit) if small else keys
+    right = bounded_broadcast(keys, row_limit, row_bound) if small else keys
     return fact.join(right, on=key, how="left_semi")

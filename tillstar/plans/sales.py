@@ -15,9 +15,16 @@ from tillstar.functions.measures import money, sales_channel
 from tillstar.operators.relational import share_of_total, top_k
 from tillstar.plans.star import StarSchema
 
-_SUM_AMOUNT = money(F.sum("amount")).alias("total_sales")
-_UNITS = F.sum("product_quantity").cast("long").alias("units")
-_LINES = F.count(F.lit(1)).alias("n_lines")
+def _sum_amount() -> F.Column:
+    return money(F.sum("amount")).alias("total_sales")
+
+
+def _units() -> F.Column:
+    return F.sum("product_quantity").cast("long").alias("units")
+
+
+def _lines() -> F.Column:
+    return F.count(F.lit(1)).alias("n_lines")
 
 
 def monthly_sales_by_store(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -26,7 +33,7 @@ def monthly_sales_by_store(spark: SparkSession, raw_folder: str) -> DataFrame:
         product_cols=["product_price"], date_cols=["date_time"], require_store=True)
     return (lines.groupBy("store_code", F.year("date_time").alias("year"),
                           F.month("date_time").alias("month"))
-            .agg(_LINES, _UNITS, _SUM_AMOUNT))
+            .agg(_lines(), _units(), _sum_amount()))
 
 
 def sales_by_country_month(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -35,13 +42,13 @@ def sales_by_country_month(spark: SparkSession, raw_folder: str) -> DataFrame:
         product_cols=["product_price"], date_cols=["date_time"], store_cols=["country_code"])
     return (lines.groupBy("country_code", F.year("date_time").alias("year"),
                           F.month("date_time").alias("month"))
-            .agg(_SUM_AMOUNT, _LINES))
+            .agg(_sum_amount(), _lines()))
 
 
 def revenue_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Sales amount, units and share of all sales per product category."""
     lines = StarSchema(spark, raw_folder).sale_lines(product_cols=["product_price", "category"])
-    by_cat = lines.groupBy("category").agg(_UNITS, _SUM_AMOUNT)
+    by_cat = lines.groupBy("category").agg(_units(), _sum_amount())
     return share_of_total(by_cat, "total_sales")
 
 
@@ -49,14 +56,14 @@ def revenue_by_weight_class(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Sales amount and units per store type and product weight class."""
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price", "weight_class"], store_cols=["store_type"])
-    return lines.groupBy("store_type", "weight_class").agg(_UNITS, _SUM_AMOUNT)
+    return lines.groupBy("store_type", "weight_class").agg(_units(), _sum_amount())
 
 
 def sales_by_time_period(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Sale lines and sales amount per part of the day."""
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price"], date_cols=["time_period"])
-    return lines.groupBy("time_period").agg(_LINES, _SUM_AMOUNT)
+    return lines.groupBy("time_period").agg(_lines(), _sum_amount())
 
 
 def hourly_sales_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -65,7 +72,7 @@ def hourly_sales_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
         product_cols=["product_price"], date_cols=["date_time"], store_cols=["store_type"])
     return (lines.groupBy(sales_channel("store_type").alias("channel"),
                           F.hour("date_time").alias("hour"))
-            .agg(_LINES, _UNITS, _SUM_AMOUNT))
+            .agg(_lines(), _units(), _sum_amount()))
 
 
 def running_sales_by_month(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -74,7 +81,7 @@ def running_sales_by_month(spark: SparkSession, raw_folder: str) -> DataFrame:
         product_cols=["product_price"], date_cols=["date_time"])
     months = (lines.groupBy(F.year("date_time").alias("year"),
                             F.month("date_time").alias("month"))
-              .agg(_SUM_AMOUNT))
+              .agg(_sum_amount()))
     ytd = F.sum("total_sales").over(
         Window.partitionBy("year").orderBy("month")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -115,7 +122,7 @@ def price_band_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Distinct products sold, units and sales amount per category and price band."""
     lines = StarSchema(spark, raw_folder).sale_lines(product_cols=["product_price", "category"])
     return (lines.groupBy("category", price_band("product_price").alias("price_band"))
-            .agg(F.countDistinct("product_code").alias("n_products"), _UNITS, _SUM_AMOUNT))
+            .agg(F.countDistinct("product_code").alias("n_products"), _units(), _sum_amount()))
 
 
 def card_provider_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -123,7 +130,7 @@ def card_provider_sales(spark: SparkSession, raw_folder: str) -> DataFrame:
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price"], card_cols=["card_provider"])
     return (lines.groupBy("card_provider")
-            .agg(_LINES, F.countDistinct("card_number").alias("n_cards"), _SUM_AMOUNT))
+            .agg(_lines(), F.countDistinct("card_number").alias("n_cards"), _sum_amount()))
 
 
 def cards_paid_after_expiry(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -144,7 +151,7 @@ def top_products_by_revenue(spark: SparkSession, raw_folder: str, k: int = 10) -
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price", "product_name", "category"])
     per_product = (lines.groupBy("product_code", "product_name", "category")
-                   .agg(_LINES, _UNITS, _SUM_AMOUNT))
+                   .agg(_lines(), _units(), _sum_amount()))
     return top_k(per_product, [F.desc_nulls_last("total_sales"), F.asc("product_code")], k)
 
 
@@ -179,7 +186,7 @@ def year_over_year_growth_by_store_type(spark: SparkSession, raw_folder: str) ->
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price"], date_cols=["date_time"], store_cols=["store_type"])
     yearly = (lines.groupBy("store_type", F.year("date_time").alias("year"))
-              .agg(_SUM_AMOUNT))
+              .agg(_sum_amount()))
     prev = Window.partitionBy("store_type").orderBy("year")
     prev_year = F.lag("year").over(prev)
     prev_sales = F.lag("total_sales").over(prev)

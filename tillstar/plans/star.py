@@ -25,10 +25,20 @@ class StarSchema:
         self.spark = spark
         self.raw_folder = raw_folder
         self.check_widths = check_widths
+        self._bounds: dict[str, int] = {}
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_folder, name)
 
+    def row_bound(self, raw_name: str) -> int:
+        """Rows of a raw table: an upper bound on the dimension cleaned from it.
+
+        Parquet answers the count from file footers, without reading columns.
+        """
+        if raw_name not in self._bounds:
+            self._bounds[raw_name] = self.raw(raw_name).count()
+        return self._bounds[raw_name]
+
     @cached_property
     def users(self) -> DataFrame:
         return conform.conform_users(self.raw("legacy_users"), self.check_widths)
@@ -86,14 +96,18 @@ class StarSchema:
         if product_cols or require_product:
             if product_cols:
                 fact = join_dimension(fact, self.products.select("product_code", *product_cols),
-                                      "product_code", small=True)
+                                      "product_code", small=True,
+                                      row_bound=self.row_bound("product_catalog"))
             else:
-                fact = keep_matching(fact, self.products, "product_code", small=True)
+                fact = keep_matching(fact, self.products, "product_code", small=True,
+                                     row_bound=self.row_bound("product_catalog"))
         if store_cols:
             fact = join_dimension(fact, self.stores.select("store_code", *store_cols),
-                                  "store_code", small=True)
+                                  "store_code", small=True,
+                                  row_bound=self.row_bound("store_responses"))
         elif require_store:
-            fact = keep_matching(fact, self.stores, "store_code", small=True)
+            fact = keep_matching(fact, self.stores, "store_code", small=True,
+                                 row_bound=self.row_bound("store_responses"))
         if date_cols:
             fact = join_dimension(fact, self.date_times.select("date_uuid", *date_cols),
                                   "date_uuid")

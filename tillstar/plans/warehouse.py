@@ -29,8 +29,6 @@ FOREIGN_KEYS = [
     ("store_code", "dim_store_details"),
     ("product_code", "dim_products"),
 ]
-# Dimensions whose size does not grow with sales.
-FIXED_SIZE_DIMENSIONS = {"dim_store_details", "dim_products"}
 TABLE_ORDER = ["dim_user_details", "dim_card_details", "dim_store_details", "dim_products",
                "dim_date_times", "orders_table"]
 
@@ -97,10 +95,15 @@ def primary_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact keys missing from their dimension, over all five foreign keys.
+
+    The fact is reduced to its distinct keys before each anti-join; those
+    reductions of the fixed-size store and product keys are small, and
+    adaptive execution broadcasts the smaller side at run time.
+    """
     fact = tables["orders_table"]
     parts = [integrity.foreign_key_violations(fact, "orders_table", column, tables[dim],
-                                              PRIMARY_KEYS[dim],
-                                              small_dim=dim in FIXED_SIZE_DIMENSIONS)
+                                              PRIMARY_KEYS[dim])
              for column, dim in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, parts)
 
