@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the warehouse current as raw rows arrive."""
