@@ -22,28 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.llm.folds import held_out, labelled_texts
+from tillstar.llm.folds import held_out, labelled_sample, labelled_texts, without_copies
+from tillstar.session import checkpoint_root
 from tillstar.llm.text_arrays import PLAIN_WORDS, owners, slices, span_hashes, utf8, words
 
-WORD_BITS = 18
 STEM = 4
 MOST_LABELLED = 100_000
 TOXIC_SCORE = 0.7
 CHANCE = 0.01
 _PRIOR_TEXTS = 10.0
-_DOUBT = 2.5
+_DOUBT = 3.0
 _DRIFT = 0.05
 
 
 def _evidence(data: np.ndarray, bounds: np.ndarray):
-    """Buckets of each word and of its stem, first byte and end of each word, and the texts' bounds in words."""
+    """Hashes of each word and of its stem, first byte and end of each word, and the texts' bounds in words."""
     hashes, starts, ends, docs = words(data, bounds, PLAIN_WORDS)
     begins = (data & 0xC0) != 0x80
     letters = np.append(np.flatnonzero(begins), np.full(STEM, len(data)))
     stem_ends = np.minimum(letters[np.cumsum(begins)[starts] - 1 + STEM], ends) if len(starts) else ends
     stems = ~span_hashes(PLAIN_WORDS[data], starts, stem_ends)
-    shift = np.uint64(64 - WORD_BITS)
-    return (hashes >> shift).astype(np.int64), (stems >> shift).astype(np.int64), starts, ends, docs
+    return hashes, stems, starts, ends, docs
 
 
 def segments(positions: list[int], before: list[float], after: list[float]) -> list[tuple[int, int, float]]:
@@ -73,16 +72,30 @@ def segments(positions: list[int], before: list[float], after: list[float]) -> l
 class ToxicityModel:
     """Word scores, the chance distribution of stretches, and the weights of the final score."""
 
+    words: np.ndarray
     scores: np.ndarray
     rate: float = 1.0
     scale: float = 1.0
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
+    def __post_init__(self):
+        self.first_bits = np.zeros(1 << 16, bool)
+        self.first_bits[self.words >> np.uint64(48)] = True
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Scores of words or stems; 0 for those without evidence."""
+        found = np.zeros(len(hashes))
+        likely = np.flatnonzero(self.first_bits[hashes >> np.uint64(48)])
+        if len(likely):
+            at = np.minimum(np.searchsorted(self.words, hashes[likely]), len(self.words) - 1)
+            found[likely] = np.where(self.words[at] == hashes[likely], self.scores[at], 0)
+        return found
+
     def passages(self, data: np.ndarray, bounds: np.ndarray):
         """For each text: number of words and stretches as (first byte, end, sum)."""
         whole, stem, starts, ends, docs = _evidence(data, bounds)
-        value = self.scores[whole]
-        value = np.where(value == 0, self.scores[stem], value) - _DRIFT
+        value = self.look_up(whole)
+        value = np.where(value == 0, self.look_up(stem), value) - _DRIFT
         total = np.cumsum(value)
         hits = np.flatnonzero(value > 0)
         split = np.searchsorted(hits, docs)
@@ -110,34 +123,39 @@ def _features(excess: list[float]) -> tuple[float, float]:
     return float(np.log1p(max(high, default=0.0))), float(np.log1p(sum(high)))
 
 
-def _word_scores(docs: DataFrame) -> np.ndarray:
-    """Score of each hashed word from ``text`` and ``label``."""
+def _word_scores(docs: DataFrame, texts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and scores of all words and stems that speak for a toxic text.
+
+    docs has ``text`` and ``label``, texts the number of texts of each label.
+    """
     def count(batches):
-        counts, texts = np.zeros((2, 1 << WORD_BITS), np.int64), np.zeros(2, np.int64)
+        found = []
         for batch in slices(batches, "text"):
             whole, stem, _, _, bounds = _evidence(*utf8(batch.column(0)))
-            toxic, doc = batch.column(1).to_numpy() == 1, owners(bounds)
-            cells = np.unique(np.concatenate([doc << WORD_BITS | whole, doc << WORD_BITS | stem]))
-            of_toxic = toxic[cells >> WORD_BITS]
-            for k in (0, 1):
-                counts[k] += np.bincount(cells[of_toxic == k] & (1 << WORD_BITS) - 1, minlength=1 << WORD_BITS)
-                texts[k] += (toxic == k).sum()
-        yield pa.record_batch({"word": np.array([-1], np.int32), "other": texts[:1], "toxic": texts[1:]})
-        used = np.flatnonzero(counts.any(0))
-        yield pa.record_batch({"word": used.astype(np.int32), "other": counts[0, used], "toxic": counts[1, used]})
-
-    # One row for each bucket at most, and one for the numbers of texts.
-    table = (docs.select("text", "label").mapInArrow(count, "word int, other bigint, toxic bigint")
-             .groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow())
-    counts = np.zeros((2, (1 << WORD_BITS) + 1))
-    counts[:, table["word"].to_numpy()] = [table["other"].to_numpy(), table["toxic"].to_numpy()]
-    texts, counts = counts[:, -1:], counts[:, :-1]
-    if not texts.all():
-        return np.zeros(1 << WORD_BITS)
-    prior = 0.5 + _PRIOR_TEXTS * counts.sum(0) / texts.sum()
-    odds = np.log((counts + prior) / (texts - counts + _PRIOR_TEXTS + 1 - prior))
-    gain, doubt = odds[1] - odds[0], _DOUBT * np.sqrt((1 / (counts + prior)).sum(0))
-    return np.sign(gain) * np.maximum(np.abs(gain) - doubt, 0)
+            doc = owners(bounds)
+            hashes, doc = np.concatenate([whole, stem]), np.concatenate([doc, doc])
+            order = np.lexsort((doc, hashes))
+            hashes, doc = hashes[order], doc[order]
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])]) if len(doc) else np.zeros(0, bool)
+            found.append((hashes[new], batch.column(1).to_numpy()[doc[new]]))
+        if found:
+            hashes, toxic = (np.concatenate(x) for x in zip(*found))
+            hashes, which = np.unique(hashes, return_inverse=True)
+            every, toxic = np.bincount(which, minlength=len(hashes)), np.bincount(which[toxic == 1], minlength=len(hashes))
+            yield pa.record_batch({"word": hashes.view(np.int64), "other": every - toxic, "toxic": toxic})
+
+    if not texts.get(0) or not texts.get(1):
+        return np.zeros(0, np.uint64), np.zeros(0)
+    counts = (docs.select("text", "label").mapInArrow(count, "word bigint, other bigint, toxic bigint")
+              .groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where("toxic > 0"))
+    prior = 0.5 + _PRIOR_TEXTS * (F.col("other") + F.col("toxic")) / sum(texts.values())
+    odds = [F.log((F.col(c) + prior) / F.greatest(texts[k] - F.col(c) + _PRIOR_TEXTS + 1 - prior, F.lit(0.5))) for k, c in ((0, "other"), (1, "toxic"))]
+    doubt = _DOUBT * F.sqrt(1 / (F.col("other") + prior) + 1 / (F.col("toxic") + prior))
+    # Only words that are significant in the sample, whose size is bounded.
+    table = counts.select("word", (odds[1] - odds[0] - doubt).alias("score")).where("score > 0").toArrow()
+    hashes, scores = table["word"].to_numpy().view(np.uint64), table["score"].to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], scores[order]
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
@@ -160,9 +178,12 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_labelled: int
     distribution and the final weights. Without both kinds of label, every
     text later scores near 0.
     """
-    known = labelled_texts(docs, labels, "toxic", most_labelled)
+    checkpoint_root(docs.sparkSession)
+    sample = without_copies(docs, labelled_sample(labels, "toxic", most_labelled)).checkpoint()
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
-    model = ToxicityModel(_word_scores(known.where(part > 0)))
+    known = labelled_texts(docs, sample)
+    texts = {label: n for label, n in sample.where(part > 0).groupBy("label").count().collect()}
+    model = ToxicityModel(*_word_scores(known.where(part > 0), texts))
 
     def best(batches):
         for batch in slices(batches, "text"):
