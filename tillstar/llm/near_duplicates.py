@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.text_arrays import SPACED_WORDS, mixed, runs_of, slices, utf8, words
@@ -32,6 +32,8 @@ MIN_PERCENT = 75
 #: A shingle is frequent if it lies in one of so many texts of a task.
 FREQUENT_SHARE = 1000
 _SKETCH_BITS = 22
+_FILTER_BITS = 24
+_ORDERS = 6
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -117,27 +119,71 @@ def document_sets(docs: DataFrame, order, percent: int) -> DataFrame:
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """(shingle, member, n_shingles) for all members of groups that share a prefix shingle with another member."""
-    heads = sets.groupBy("grouped").agg(F.min("doc_id").alias("doc_id"))
-    postings = (sets.select("grouped", "doc_id", "prefix").join(heads, ["grouped", "doc_id"])
-                .select("grouped", F.explode("prefix").alias("shingle")))
-    frequent = F.shiftrightunsigned("shingle", 56) > 0  # known to be shared, so never counted in one task
-    rare = postings.filter(~frequent)
-    groups = rare.groupBy("shingle").agg(F.min("grouped").alias("a"), F.max("grouped").alias("b")).filter("a != b").select("shingle")
-    shared = rare.join(groups, "shingle").union(postings.filter(frequent).select("shingle", "grouped")).distinct()
+    """(shingle, member, n_shingles, weight) for all members of groups that share a prefix shingle with another member."""
+    postings = sets.select("grouped", F.explode("prefix").alias("shingle"))
+    frequent = F.shiftrightunsigned("shingle", 56) > 0  # known to be shared, so never brought together in one task
+    alike = Window.partitionBy("shingle")
+    rare = (postings.filter(~frequent).select("*", F.min("grouped").over(alike).alias("a"), F.max("grouped").over(alike).alias("b"))
+            .filter("a != b").select("grouped", "shingle"))
+    shared = rare.union(postings.filter(frequent)).distinct()
     members = sets.filter("n_shingles > 0").select("grouped", "member", "n_shingles").distinct()
     several = members.groupBy("grouped").agg(F.min("member").alias("a"), F.max("member").alias("b")).filter("a != b")
-    # A group of several members counts as one more shingle that they share.
-    return (shared.join(members, "grouped").select("shingle", "member", "n_shingles")
-            .union(members.join(several, "grouped").select("grouped", "member", "n_shingles")))
+    # Members of one group share the whole prefix: that counts as one more shingle, which alone is enough.
+    return (shared.join(members, "grouped").select("shingle", "member", "n_shingles", F.lit(1).alias("weight"))
+            .union(members.join(several, "grouped").select("grouped", "member", "n_shingles", F.lit(1 << 30))))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _candidates(rows: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members in different components that share enough of their prefixes.
+
+    What two sets have in common lies in the part that the prefix with the
+    smaller last shingle covers, or behind it; the latter is at most the rest
+    of that set. The prefixes must make up for what is then still missing.
+    """
+    n = F.greatest("n_a", "n_b")
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)) - F.ceil(percent * n / 100) + 1
+    return (rows.withColumnsRenamed({"member": "a", "n_shingles": "n_a"}).join(others, "shingle")
+            .filter((F.col("component") != F.col("c_b")) & (100 * F.least("n_a", "n_b") >= percent * n))
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("n_a", "n_b").alias("n_a"), n.alias("n_b"))
+            .agg(F.sum(F.col("weight").cast("bigint")).alias("common")).filter(F.col("common") >= needed).select("a", "b"))
+
+
+def _among(ids: DataFrame) -> np.ndarray:
+    """A bit for each hash of an id that occurs; its size is fixed, so it can be sent everywhere."""
+    spot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _FILTER_BITS)
+    words = ids.select(spot.alias("spot")).groupBy(F.shiftrightunsigned("spot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(spot & 63 as int)))").alias("bits"))
+    table, found = words.toArrow(), np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    found[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return found
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = pairs.checkpoint()
+    members = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
+    ids = sets.select("member", "doc_id").join(members, "member").groupBy("member").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    among = docs.sparkSession.sparkContext.broadcast(_among(ids))
+
+    def likely(batches):
+        for batch in batches:
+            spot = batch.column(2).to_numpy()
+            kept = among.value[spot >> 6] >> (spot & 63) & 1 == 1
+            yield batch.filter(pa.array(kept)).select([0, 1])
+
+    def keys(batches):
+        for batch in slices(batches, "text"):
+            found = order.value.key_sets(*utf8(batch.column(1)))
+            bounds = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
+            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(bounds, np.concatenate(found).view(np.int64))], names=["member", "keys"])
+
+    spot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _FILTER_BITS)
+    texts = (docs.select("doc_id", "text", spot.alias("spot")).mapInArrow(likely, "doc_id bigint, text string").join(ids, "doc_id")
+             .select("member", "text").mapInArrow(keys, "member bigint, keys array<bigint>").checkpoint())
     sides = [texts.select(F.col("member").alias(c), F.col("keys").alias(f"keys_{c}")) for c in "ab"]
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     both = F.size("keys_a") + F.size("keys_b")
-    return pairs.join(sides[0], "a").join(sides[1], "b").filter((100 + percent) * common >= percent * both).select("a", "b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").filter((100 + percent) * common >= percent * both).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -161,35 +207,21 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     _shared_shingles(sets).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    def keys(batches):
-        for batch in slices(batches, "text"):
-            found = order.value.key_sets(*utf8(batch.column(1)))
-            bounds = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(bounds, np.concatenate(found).view(np.int64))], names=["member", "keys"])
-
-    # One text for each member that may have a partner.
-    wanted = (sets.join(shared.select("member").distinct(), "member").groupBy("member").agg(F.min("doc_id").alias("doc_id")))
-    docs.join(wanted, "doc_id").select("member", "text").mapInArrow(keys, "member bigint, keys array<bigint>").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     links = spark.createDataFrame([], "a bigint, b bigint")
     open_rows, turn, left = shared.withColumn("component", F.col("member")), 0, None
     while True:
-        # Compare each member with the first of those that share a shingle, in three orders.
-        ranks = [F.min(F.struct(F.xxhash64(F.lit(3 * turn + k), "member").alias("h"), F.col("member").alias("b"), F.col("n_shingles").alias("n_b"),
-                                F.col("component").alias("c_b"))).alias(f"first{k}") for k in range(3)]
-        firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array("first0", "first1", "first2"))).alias("f"))
-        pairs = (open_rows.withColumnsRenamed({"member": "a", "n_shingles": "n_a"}).join(firsts.select("shingle", "f.*"), "shingle")
-                 .filter((F.col("component") != F.col("c_b")) & fits).select(*pair).distinct())
-        _similar(pairs, texts, percent).write.parquet(f"{folder}/links{turn}")
+        # Compare each member with the first of those that share a shingle, in several orders.
+        ranks = [F.min(F.struct(F.xxhash64(F.lit(_ORDERS * turn + k), "member").alias("h"), F.col("member").alias("b"), F.col("n_shingles").alias("n_b"),
+                                F.col("component").alias("c_b"))).alias(f"first{k}") for k in range(_ORDERS)]
+        firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array(*(f"first{k}" for k in range(_ORDERS))))).alias("f"))
+        pairs = _candidates(open_rows, firsts.select("shingle", "f.*"), percent)
+        _similar(pairs, docs, sets, order, percent).write.parquet(f"{folder}/links{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links{turn}"))
         components = connected_components(links, "a", "b").checkpoint()
         now = (shared.join(components.withColumnRenamed("node", "member"), "member", "left")
                .withColumn("component", F.coalesce("component", "member")))
         mixed_ones = now.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("shingle")
-        open_rows = now.join(mixed_ones, "shingle").select("shingle", "member", "n_shingles", "component").checkpoint()
+        open_rows = now.join(mixed_ones, "shingle").select("shingle", "member", "n_shingles", "weight", "component").checkpoint()
         sizes = open_rows.groupBy("shingle", "component").agg(F.count("*").cast("double").alias("n")).groupBy("shingle").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.sum("n").alias("rows"))
         total, rows = sizes.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.sum("rows"), F.lit(0.0))).first()
@@ -200,9 +232,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         left = total
     if total:
         other = open_rows.select("shingle", F.col("member").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
-        pairs = (open_rows.withColumnsRenamed({"member": "a", "n_shingles": "n_a"}).join(other, "shingle")
-                 .filter((F.col("component") < F.col("c_b")) & fits).select(*pair).distinct())
-        _similar(pairs, texts, percent).write.parquet(f"{folder}/rest")
+        pairs = _candidates(open_rows, other, percent)
+        _similar(pairs, docs, sets, order, percent).write.parquet(f"{folder}/rest")
         links = links.union(spark.read.parquet(f"{folder}/rest"))
         components = connected_components(links, "a", "b").checkpoint()
     found = (sets.select("doc_id", "n_shingles", "member").join(components.withColumnRenamed("node", "member"), "member", "left")
