@@ -30,7 +30,7 @@ from tillstar.session import checkpoint_root, new_run_id, shared_path
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: A shingle is frequent if it lies in one of so many texts of a task.
-FREQUENT_SHARE = 1000
+FREQUENT_SHARE = 2000
 _SKETCH_BITS = 22
 _FILTER_BITS = 24
 _ORDERS = 6
@@ -63,9 +63,9 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             every = np.concatenate(sets)
             cells = (every >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)
             counts += np.bincount(cells, minlength=len(counts)).astype(np.int32)
-            often = counts[cells] >= max(12, texts // FREQUENT_SHARE)
+            often = counts[cells] >= max(7, texts // FREQUENT_SHARE)
             found.update(zip(every[often].tolist(), counts[cells[often]].tolist()))
-        rows = [(s, n) for s, n in found.items() if n >= max(12, texts // FREQUENT_SHARE)]
+        rows = [(s, n) for s, n in found.items() if n >= max(7, texts // FREQUENT_SHARE)]
         hashes, n = zip(*rows) if rows else ((), ())
         yield pa.record_batch({"shingle": np.array(hashes, np.uint64).view(np.int64), "n": np.array(n, np.int64)})
 
