@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.session import checkpoint_root
+from tillstar.session import checkpoint_root, new_run_id, shared_path
 
 #: Given names by script and gender, for surrogates.
 NAMES = {
@@ -118,7 +118,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     all other columns are kept; a column of the name ``n_replaced`` is replaced.
     """
     again = repeated_draws(docs, key).checkpoint()
-    # Draws beyond the first are rare: they are kept in the texts' task as a map, unless there are many.
     entities = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     gaps = F.split("text", ANY, -1)
     has_any = F.col("text").rlike(HINT)
@@ -127,10 +126,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         draw = lambda entity: F.lit(0)
         rows, extra = kept, []
     else:
-        ids = kept.withColumn("_row", F.monotonically_increasing_id())
-        found = ids.where(has_any).select("_row", F.explode(F.array_distinct(entities)).alias("entity")).join(again, "entity")
-        draws = found.groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("entity", "draw"))).alias("_draws"))
-        rows, extra = ids.join(draws, "_row", "left"), ["_row", "_draws"]
+        marked = kept.withColumn("_text", F.xxhash64("text"))
+        found = marked.where(has_any).select("_text", F.explode(entities).alias("entity")).join(again, "entity")
+        draws = found.groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("entity", "draw"))).alias("_draws"))
+        # Read from files, the table has a known size: Spark sends it to the texts if it is small, and shuffles both if not.
+        folder = shared_path(docs.sparkSession, "surrogates", new_run_id())
+        draws.write.parquet(folder)
+        rows, extra = marked.join(docs.sparkSession.read.parquet(folder), "_text", "left"), ["_text", "_draws"]
         draw = lambda entity: F.coalesce(F.col("_draws")[entity], F.lit(0))
     replaced = F.transform(entities, lambda e: surrogate(e, key, draw(e)))
     text = F.array_join(F.transform(F.arrays_zip(gaps.alias("gap"), replaced.alias("new")), lambda x: F.concat(x["gap"], F.coalesce(x["new"], F.lit("")))), "")
