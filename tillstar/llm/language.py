@@ -43,6 +43,8 @@ def _letter_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     letters = _letters()[codes]
     kept = letters != _SPACE
     kept[1:] |= letters[:-1] != _SPACE
+    begins = first[:-1][first[:-1] < first[1:]]
+    kept[begins] = letters[begins] != _SPACE  # the letter before belongs to another text
     before = np.concatenate([[0], np.cumsum(kept)])
     return letters[kept], before[first]
 
