@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from tillstar.session import get_session  # noqa: E402
+from tillstar.session import get_session
 
 
 def data_dir(scale: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from tillstar.operators.graph import bipartite_components
+from tillstar.operators.graph import bipartite_components, connected_components
 from tillstar.operators.integrity import foreign_key_violations, primary_key_violations
 from tillstar.operators.ordering import equal_groups, global_row_number, next_in_order
 
@@ -70,3 +70,20 @@ def test_key_checks(spark):
     got = [(r["key_value"], r["n_rows"]) for r in
            foreign_key_violations(fact, "f", "k", only_a, "k").collect()]
     assert got == [("z", 2)]
+
+
+def test_positions_are_right_beyond_the_sample_that_sets_range_bounds(spark):
+    n = 300_000
+    rows = spark.range(0, n, 1, 8).selectExpr("id", "(id * 7919) % 300007 AS v")
+    numbered = global_row_number(rows, ["v", "id"], "pos", 7)
+    ordered = sorted(((k * 7919) % 300007, k) for k in range(n))
+    got = sorted((r.pos, r.v, r.id) for r in numbered.collect())
+    assert got == [(i + 1, v, k) for i, (v, k) in enumerate(ordered)]
+
+
+def test_long_chains_and_hubs_are_one_component(spark):
+    chain = [(k, k + 1) for k in range(1500)]
+    hub = [(5000, k) for k in range(5001, 5300)]
+    edges = spark.createDataFrame([*chain, *hub, (9000, 9000), (None, 3)], "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
+    assert got == {k: 0 for k in range(1501)} | {k: 5000 for k in range(5000, 5300)} | {9000: 9000}

@@ -13,16 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillstar.operators.joins import bounded_broadcast
+from tillstar.session import checkpoint_root
 
 _PART = "_range_part"
 
 
 def _range_partitioned(df: DataFrame, order: Sequence[str | Column],
-                       partitions: int | None) -> tuple[DataFrame, int]:
+                       partitions: int | None) -> DataFrame:
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism,
                           int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()), n
+    # Range bounds are sampled anew whenever the plan runs, so both uses must read one stored result.
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
 
 
 def global_row_number(df: DataFrame, order: Sequence[str | Column], alias: str = "row_number",
@@ -33,14 +35,14 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], alias: str =
     (one row per partition, so its size is bounded by the partition count)
     gives each partition its offset.
     """
-    parted, n = _range_partitioned(df, order, partitions)
+    parted = _range_partitioned(df, order, partitions)
     local = F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
     numbered = parted.withColumn("_local", local)
     counts = parted.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(
             Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = numbered.join(bounded_broadcast(offsets.select(_PART, "_offset"), row_bound=n),
+    joined = numbered.join(F.broadcast(offsets.select(_PART, "_offset")),
                            _PART)
     return joined.withColumn(alias, F.col("_offset") + F.col("_local")).drop(
         _PART, "_local", "_offset")
@@ -56,13 +58,13 @@ def next_in_order(df: DataFrame, value: str, tie_breaker: str, alias: str,
     partition from a one-row-per-partition table.
     """
     order = [value, tie_breaker]
-    parted, n = _range_partitioned(df, order, partitions)
+    parted = _range_partitioned(df, order, partitions)
     within = F.lead(value).over(Window.partitionBy(_PART).orderBy(*order))
     with_next = parted.withColumn(alias, within)
     firsts = parted.groupBy(_PART).agg(F.min(value).alias("_first"))
     following = firsts.withColumn("_following", F.lead("_first").over(Window.orderBy(_PART)))
     joined = with_next.join(
-        bounded_broadcast(following.select(_PART, "_following"), row_bound=n), _PART)
+        F.broadcast(following.select(_PART, "_following")), _PART)
     return joined.withColumn(alias, F.coalesce(F.col(alias), F.col("_following"))).drop(
         _PART, "_following")
 

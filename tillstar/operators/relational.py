@@ -88,3 +88,8 @@ def share_of_total(df: DataFrame, measure: str, alias: str = "percentage") -> Da
     from tillstar.functions.measures import share_percentage
     total = F.sum(measure).over(Window.partitionBy())
     return df.withColumn(alias, share_percentage(F.col(measure), total))
+
+
+def ranked_top_k(df: DataFrame, order, k: int) -> DataFrame:
+    """The first ``k`` rows in a total order, with their ``rank`` from 1."""
+    return top_k(df, order, k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

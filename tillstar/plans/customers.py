@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.measures import money
 from tillstar.operators.ordering import equal_groups, global_row_number
-from tillstar.operators.relational import top_k
+from tillstar.operators.relational import ranked_top_k
 from tillstar.plans.star import StarSchema
 from tillstar.session import checkpoint_root
 
@@ -82,14 +82,12 @@ def users_per_country(spark: SparkSession, raw_folder: str) -> DataFrame:
             .orderBy(F.desc("n_users"), F.asc_nulls_last("country_code")))
 
 
-def top_customers(spark: SparkSession, raw_folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest sales amount, with their country."""
-    star = StarSchema(spark, raw_folder)
-    lines = star.sale_lines(product_cols=["product_price"], require_date=True,
-                            user_cols=["country_code"])
-    per_user = (lines.groupBy("user_uuid", "country_code")
-                .agg(F.count(F.lit(1)).alias("n_lines"), money(F.sum("amount")).alias("total_sales")))
-    return top_k(per_user, [F.desc_nulls_last("total_sales"), F.asc("user_uuid")], k)
+def top_customers(spark: SparkSession, raw_folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` customers with the highest sales amount, with their rank and country."""
+    lines = StarSchema(spark, raw_folder).sale_lines(product_cols=["product_price"], user_cols=["country_code"])
+    per_user = lines.groupBy("user_uuid", "country_code").agg(money(F.sum("amount")).alias("total_sales"))
+    return ranked_top_k(per_user, [F.desc_nulls_last("total_sales"), F.asc("user_uuid")], k).select(
+        "rank", "user_uuid", "country_code", "total_sales")
 
 
 def repeat_customer_rate_by_year(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.measures import money, sales_channel
-from tillstar.operators.relational import share_of_total, top_k
+from tillstar.operators.relational import ranked_top_k, share_of_total
 from tillstar.plans.star import StarSchema
 
 def _sum_amount() -> F.Column:
@@ -147,34 +147,26 @@ def cards_paid_after_expiry(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def top_products_by_revenue(spark: SparkSession, raw_folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` products with the highest sales amount, with units and sale lines."""
+    """The ``k`` products with the highest sales amount, with their rank and units."""
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price", "product_name", "category"])
     per_product = (lines.groupBy("product_code", "product_name", "category")
-                   .agg(_lines(), _units(), _sum_amount()))
-    return top_k(per_product, [F.desc_nulls_last("total_sales"), F.asc("product_code")], k)
+                   .agg(_units(), _sum_amount()))
+    return ranked_top_k(per_product, [F.desc_nulls_last("total_sales"), F.asc("product_code")], k).select(
+        "rank", "product_code", "product_name", "category", "units", "total_sales")
 
 
 def weekday_sales_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Average daily sales amount for each day of the week (1 = Sunday ... 7 = Saturday).
+    """Average daily sales amount for each day of the week, 1 (Monday) to 7 (Sunday).
 
-    The average runs over the calendar days between the first and last sale
-    that fall on that weekday, so days without sales count as zero.
+    The average runs over the days that have sales.
     """
     lines = StarSchema(spark, raw_folder).sale_lines(
         product_cols=["product_price"], date_cols=["date_time"])
-    daily = lines.groupBy(F.to_date("date_time").alias("sale_date")).agg(
-        F.sum("amount").alias("daily_sales"))
-    span = daily.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("sale_date"))
-    full = calendar.join(daily, "sale_date", "left")
-    return (full.groupBy(F.dayofweek("sale_date").alias("weekday"),
-                         F.date_format("sale_date", "EEEE").alias("weekday_name"))
-            .agg(F.count(F.lit(1)).alias("n_days"),
-                 money(F.sum("daily_sales")).alias("total_sales"),
-                 (F.coalesce(F.sum("daily_sales"), F.lit(0)).cast("double")
-                  / F.count(F.lit(1))).alias("avg_daily_sales"))
-            .orderBy("weekday"))
+    daily = lines.groupBy(F.to_date("date_time").alias("day")).agg(F.sum("amount").alias("amount"))
+    profile = daily.groupBy((F.weekday("day") + 1).alias("weekday")).agg(
+        money(F.sum("amount")).alias("total_sales"), F.count(F.lit(1)).alias("n_days"))
+    return profile.withColumn("avg_daily_sales", F.col("total_sales").cast("double") / F.col("n_days"))
 
 
 def year_over_year_growth_by_store_type(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -190,9 +182,9 @@ def year_over_year_growth_by_store_type(spark: SparkSession, raw_folder: str) ->
     prev = Window.partitionBy("store_type").orderBy("year")
     prev_year = F.lag("year").over(prev)
     prev_sales = F.lag("total_sales").over(prev)
-    yearly = yearly.withColumn("previous_sales",
+    yearly = yearly.withColumn("prev_sales",
                                F.when(prev_year == F.col("year") - 1, prev_sales))
-    growth = F.when(F.col("previous_sales") != 0,
-                    F.round((F.col("total_sales") - F.col("previous_sales"))
-                            / F.col("previous_sales") * 100, 2).cast("double"))
+    growth = F.when(F.col("prev_sales") != 0,
+                    (F.col("total_sales") - F.col("prev_sales")).cast("double")
+                    / F.col("prev_sales").cast("double") * 100)
     return yearly.withColumn("growth_pct", growth)
