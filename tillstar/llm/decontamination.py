@@ -26,7 +26,7 @@ WINDOW = 10
 #: Words of benchmark items that are searched in one pass; more items take more passes.
 BLOCK_WORDS = 5_000_000
 #: Text that is indexed at once.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 4 << 20
 
 _COLUMNS = "n_words bigint, found_items array<string>, found_spans array<struct<start:bigint,end:bigint>>, n_hit bigint"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
