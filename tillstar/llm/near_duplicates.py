@@ -18,6 +18,8 @@ components is lost.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +35,27 @@ MIN_PERCENT = 75
 FREQUENT_SHARE = 2000
 _SKETCH_BITS = 22
 _FILTER_BITS = 24
-_ORDERS = 6
+_ORDERS = 4
+_SHORT_LIVED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession):
+    """Shuffle files go as soon as their query ends, so many steps need no more disk than the largest."""
+    before = spark.conf.get(_SHORT_LIVED, "false")
+    spark.conf.set(_SHORT_LIVED, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHORT_LIVED, before)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for short arrays several times as fast as ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -58,7 +80,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches):
         counts, found, texts = np.zeros(1 << _SKETCH_BITS, np.int32), {}, 0
         for batch in slices(batches, "text"):
-            sets = [np.unique(s) for s in _shingles(*utf8(batch.column(0)))]
+            sets = [_distinct(s) for s in _shingles(*utf8(batch.column(0)))]
             texts += len(sets)
             every = np.concatenate(sets)
             cells = (every >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)
@@ -94,7 +116,7 @@ class ShingleOrder:
             level = np.where(self.shingles[at] == every[likely], self.levels[at], np.uint64(0))
             keys[likely] |= level << np.uint64(56)
         ends = np.cumsum([len(s) for s in sets])
-        return [np.unique(keys[b - len(s):b]) for s, b in zip(sets, ends)]
+        return [_distinct(keys[b - len(s):b]) for s, b in zip(sets, ends)]
 
 
 def _mark(keys: np.ndarray) -> int:
@@ -186,20 +208,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order, percent:
     return pairs.join(sides[0], "a").join(sides[1], "b").filter((100 + percent) * common >= percent * both).select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id for each row of ``docs``.
-
-    Documents are linked if their sets' intersection has at least ``percent``
-    of the size of their union; component_id is the smallest doc_id that links
-    lead to, the document's own included. Words are separated by ASCII white
-    space and compared without regard to ASCII case; a text of one to four
-    words is one shingle. Null texts and texts without words have no shingles
-    and no links. Repeated rows are returned as often as they occur; other
-    columns are ignored.
-    """
+def _linked_sets(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sets, and the component of each set that has links."""
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     order = spark.sparkContext.broadcast(ShingleOrder(*frequent_shingles(docs)))
     folder = shared_path(spark, "near-duplicates", new_run_id())
     document_sets(docs, order, percent).write.parquet(f"{folder}/sets")
@@ -211,9 +222,12 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     open_rows, turn, left = shared.withColumn("component", F.col("member")), 0, None
     while True:
         # Compare each member with the first of those that share a shingle, in several orders.
-        ranks = [F.min(F.struct(F.xxhash64(F.lit(_ORDERS * turn + k), "member").alias("h"), F.col("member").alias("b"), F.col("n_shingles").alias("n_b"),
-                                F.col("component").alias("c_b"))).alias(f"first{k}") for k in range(_ORDERS)]
-        firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array(*(f"first{k}" for k in range(_ORDERS))))).alias("f"))
+        ranks = []
+        for k in range(_ORDERS):
+            place = F.xxhash64(F.lit(_ORDERS * turn + k), "member")
+            ranks += [F.min_by(c, place).alias(f"{c}{k}") for c in ("member", "n_shingles", "component")]
+        first = [F.struct(F.col(f"member{k}").alias("b"), F.col(f"n_shingles{k}").alias("n_b"), F.col(f"component{k}").alias("c_b")) for k in range(_ORDERS)]
+        firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array(*first))).alias("f"))
         pairs = _candidates(open_rows, firsts.select("shingle", "f.*"), percent)
         _similar(pairs, docs, sets, order, percent).write.parquet(f"{folder}/links{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links{turn}"))
@@ -226,8 +240,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.sum("n").alias("rows"))
         total, rows = sizes.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.sum("rows"), F.lit(0.0))).first()
         turn += 1
-        # As long as it saves much, link through a few; what is left is compared pair by pair.
-        if total <= 4 * rows or left is not None and total > 0.7 * left:
+        # Link through a few as long as that saves much: another turn compares each row with several, too.
+        if total <= 3 * _ORDERS * rows or left is not None and total > 0.7 * left:
             break
         left = total
     if total:
@@ -236,6 +250,24 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         _similar(pairs, docs, sets, order, percent).write.parquet(f"{folder}/rest")
         links = links.union(spark.read.parquet(f"{folder}/rest"))
         components = connected_components(links, "a", "b").checkpoint()
+    return sets, components
+
+
+def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id for each row of ``docs``.
+
+    Documents are linked if their sets' intersection has at least ``percent``
+    of the size of their union; component_id is the smallest doc_id that links
+    lead to, the document's own included. Words are separated by ASCII white
+    space and compared without regard to ASCII case; a text of one to four
+    words is one shingle. Null texts and texts without words have no shingles
+    and no links. Repeated rows are returned as often as they occur; other
+    columns are ignored.
+    """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    with short_lived_shuffles(spark):
+        sets, components = _linked_sets(docs.select(F.col("doc_id").cast("bigint"), "text"), percent)
     found = (sets.select("doc_id", "n_shingles", "member").join(components.withColumnRenamed("node", "member"), "member", "left")
              .withColumn("component", F.coalesce("component", "member")))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("smallest"))
