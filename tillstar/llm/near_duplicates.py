@@ -11,7 +11,8 @@ their first shingles, the prefix.
 
 Many near copies of one text would make a number of pairs that grows with its
 square. Members that share a shingle are therefore first compared with a few of
-them only, which links most. Then every pair that shares a shingle and is not
+them only, which links most. Pairs whose parity bits show that they differ too
+much are left out before any whole set is moved. Then every pair that shares a shingle and is not
 yet linked, directly or through others, is compared: no link between
 components is lost.
 """
@@ -36,6 +37,7 @@ FREQUENT_SHARE = 2000
 _SKETCH_BITS = 22
 _FILTER_BITS = 24
 _ORDERS = 4
+_PARITY_WORDS = 8
 _SHORT_LIVED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -124,8 +126,22 @@ def _mark(keys: np.ndarray) -> int:
     return int(mixed(np.array([mixed(keys + np.uint64(1)).sum(dtype=np.uint64) ^ np.uint64(len(keys))]))[0].view(np.int64))
 
 
+def _parities(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, 512 bits: whether an odd number of its keys falls on each.
+
+    Keys that two sets share cancel out, so the bits in which the sets differ
+    are at most as many as the keys that only one of them has.
+    """
+    bits = 64 * _PARITY_WORDS
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    spot = (mixed(np.concatenate(sets)) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(owner * bits + spot, minlength=len(sets) * bits) & 1
+    packed = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(packed) + 1, _PARITY_WORDS, dtype=np.int32), packed)
+
+
 def document_sets(docs: DataFrame, order, percent: int) -> DataFrame:
-    """doc_id, n_shingles, the set's mark, its group (prefix and size) and the prefix itself."""
+    """doc_id, n_shingles, the set's mark, its group (prefix and size), its parity bits and the prefix itself."""
     def build(batches):
         for batch in slices(batches, "text"):
             sets = order.value.key_sets(*utf8(batch.column(1)))
@@ -135,9 +151,10 @@ def document_sets(docs: DataFrame, order, percent: int) -> DataFrame:
                 "doc_id": batch.column(0), "n_shingles": np.array([len(s) for s in sets], np.int64),
                 "member": np.array([_mark(s) for s in sets], np.int64),
                 "grouped": np.array([_mark(np.append(p, np.uint64(len(s)))) for p, s in zip(prefixes, sets)], np.int64),
+                "parity": _parities(sets),
                 "prefix": pa.ListArray.from_arrays(bounds, np.concatenate(prefixes).view(np.int64))})
 
-    return docs.mapInArrow(build, "doc_id bigint, n_shingles bigint, member bigint, grouped bigint, prefix array<bigint>")
+    return docs.mapInArrow(build, "doc_id bigint, n_shingles bigint, member bigint, grouped bigint, parity array<bigint>, prefix array<bigint>")
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
@@ -170,6 +187,23 @@ def _candidates(rows: DataFrame, others: DataFrame, percent: int) -> DataFrame:
             .agg(F.sum(F.col("weight").cast("bigint")).alias("common")).filter(F.col("common") >= needed).select("a", "b"))
 
 
+def _few_for_each(pairs: DataFrame) -> DataFrame:
+    """At most four pairs for each member: with its first and last partners, in two orders."""
+    both = pairs.union(pairs.select("b", "a"))
+    picks = [pick("b", F.xxhash64(F.lit(k), "b")) for k in range(2) for pick in (F.min_by, F.max_by)]
+    chosen = both.groupBy("a").agg(F.array(*picks).alias("partners")).select("a", F.explode(F.array_distinct("partners")).alias("b"))
+    return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _not_too_different(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leaves out pairs whose parity bits differ more than similar sets can."""
+    marks = sets.groupBy("member").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("p"))
+    for side in "ab":
+        pairs = pairs.join(marks.select(F.col("member").alias(side), F.col("n").alias(f"n_{side}"), F.col("p").alias(f"p_{side}")), side)
+    apart = sum((F.bit_count(F.col("p_a")[k].bitwiseXOR(F.col("p_b")[k])) for k in range(_PARITY_WORDS)), F.lit(0))
+    return pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _among(ids: DataFrame) -> np.ndarray:
     """A bit for each hash of an id that occurs; its size is fixed, so it can be sent everywhere."""
     spot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _FILTER_BITS)
@@ -182,7 +216,7 @@ def _among(ids: DataFrame) -> np.ndarray:
 
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = pairs.checkpoint()
+    pairs = _not_too_different(pairs, sets, percent).checkpoint()
     members = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
     ids = sets.select("member", "doc_id").join(members, "member").groupBy("member").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     among = docs.sparkSession.sparkContext.broadcast(_among(ids))
@@ -229,7 +263,7 @@ def _linked_sets(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         first = [F.struct(F.col(f"member{k}").alias("b"), F.col(f"n_shingles{k}").alias("n_b"), F.col(f"component{k}").alias("c_b")) for k in range(_ORDERS)]
         firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array(*first))).alias("f"))
         pairs = _candidates(open_rows, firsts.select("shingle", "f.*"), percent)
-        _similar(pairs, docs, sets, order, percent).write.parquet(f"{folder}/links{turn}")
+        _similar(_few_for_each(pairs), docs, sets, order, percent).write.parquet(f"{folder}/links{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links{turn}"))
         components = connected_components(links, "a", "b").checkpoint()
         now = (shared.join(components.withColumnRenamed("node", "member"), "member", "left")
