@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.dates import assemble_timestamp
@@ -32,13 +33,12 @@ def _prepare(spark: SparkSession) -> None:
 
 def raw_stream(spark: SparkSession, landing_dir: str, table: str,
                files_per_batch: int | None = None) -> DataFrame:
-    """Arriving rows of one raw table: Parquet files named ``<table>*.parquet`` in a folder."""
+    """Arriving rows of one raw table: Parquet files, or folders of them, named ``<table>*.parquet``."""
     schema = spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet").schema
-    reader = (spark.readStream.schema(schema).format("parquet")
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(landing_dir)
+    return reader.load(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _run(query_writer, checkpoint: str):
@@ -91,33 +91,26 @@ def stream_dedup_orders(spark: SparkSession, landing_dir: str, output_dir: str |
 
 # ---------------------------------------------------------------- dimension upserts
 
-def _upsert_batches(spark: SparkSession, out: str, key: str, order_col: str | None):
+def _upsert_batches(spark: SparkSession, out: str, key: str, newest_by: tuple[str, ...]):
     """A ``foreachBatch`` function merging a batch into a key-bucketed Parquet table.
 
-    Within the batch the newest row per key wins (by ``order_col``); the
-    touched buckets of the table are read, the batch's keys replace their
-    old rows, and only those buckets are overwritten.
+    Of all rows with one key, those already in the table included, the one with
+    the greatest ``newest_by`` columns stays, so an older row that arrives later
+    changes nothing. Only the buckets that the batch touches are overwritten. A
+    table that cannot be read fails the job; only a missing one is started anew.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)))
-        if order_col:
-            newest = Window.partitionBy(key).orderBy(F.desc(order_col))
-            bucketed = (bucketed.withColumn("_rn", F.row_number().over(newest))
-                        .filter("_rn = 1").drop("_rn"))
-        else:
-            bucketed = bucketed.dropDuplicates([key])
-        bucketed = bucketed.checkpoint()
+        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")).checkpoint()
         try:
             current = spark.read.parquet(out)
-        except Exception:
-            current = None
-        if current is not None:
-            touched = bucketed.select("_bucket").distinct()
-            kept = (current.join(F.broadcast(touched), "_bucket", "left_semi")
-                    .join(bucketed.select(key), key, "left_anti"))
-            merged = kept.unionByName(bucketed.select(*current.columns))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         else:
-            merged = bucketed
+            touched = rows.select("_bucket").distinct()
+            rows = rows.unionByName(current.join(F.broadcast(touched), "_bucket", "left_semi"))
+        newest = Window.partitionBy(key).orderBy(*(F.desc(c) for c in newest_by))
+        merged = rows.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").drop("_rn")
         merged.checkpoint().write.mode("overwrite").partitionBy("_bucket").parquet(out)
 
     return merge
@@ -134,7 +127,7 @@ def stream_date_times_upsert(spark: SparkSession, landing_dir: str,
         assemble_timestamp("year", "month", "day", "timestamp").alias("date_time"),
         "time_period", canonical_uuid("date_uuid", "date_uuid").alias("date_uuid"),
         "received_at")
-    _run(dims.writeStream.foreachBatch(_upsert_batches(spark, out, "date_uuid", "received_at")),
+    _run(dims.writeStream.foreachBatch(_upsert_batches(spark, out, "date_uuid", ("received_at", "date_time"))),
          chk)
     return spark.read.parquet(out).drop("_bucket", "received_at")
 
@@ -152,7 +145,7 @@ def stream_user_upsert(spark: SparkSession, landing_dir: str, output_dir: str |
     users = conform.clean_users(raw).select(
         canonical_uuid("user_uuid", "user_uuid").alias("user_uuid"),
         *[c for c in conform.USER_COLUMNS if c != "user_uuid"], "index")
-    _run(users.writeStream.foreachBatch(_upsert_batches(spark, out, "user_uuid", "index")), chk)
+    _run(users.writeStream.foreachBatch(_upsert_batches(spark, out, "user_uuid", ("index",))), chk)
     return spark.read.parquet(out).drop("_bucket", "index")
 
 
@@ -165,7 +158,7 @@ def _sale_times(spark: SparkSession, landing_dir: str) -> DataFrame:
         "date_uuid", "received_at")
 
 
-def stream_hourly_sales(spark: SparkSession, landing_dir: str, allowed_lateness_hours: int = 24,
+def stream_hourly_sales(spark: SparkSession, landing_dir: str, allowed_lateness_hours: int = 48,
                         output_dir: str | None = None,
                         checkpoint_dir: str | None = None) -> DataFrame:
     """Sales per hour of sale time from arriving sale-time rows, discarding late rows.
@@ -191,7 +184,7 @@ def stream_hourly_sales(spark: SparkSession, landing_dir: str, allowed_lateness_
 
 
 def stream_late_rows_report(spark: SparkSession, landing_dir: str,
-                            allowed_lateness_hours: int = 24, output_dir: str | None = None,
+                            allowed_lateness_hours: int = 48, output_dir: str | None = None,
                             checkpoint_dir: str | None = None) -> DataFrame:
     """Per landing day, how many sale-time rows arrived and how many arrived too late."""
     _prepare(spark)
