@@ -9,7 +9,8 @@ come from a list of the same gender and script.
 
 Two entities may get one surrogate, or a surrogate may be an entity that the
 corpus holds. Such surrogates are drawn again, with another number of the draw,
-until there are none. The expressions are Spark's own throughout.
+until there are none. Names get longer with each draw, and numbers after several,
+so that surrogates do not run out. The expressions are Spark's own throughout.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ NAMES = {
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 
+#: From this draw on, numbers get more digits: by then their own format has too few free ones.
+LONGER_FROM = 8
+
 #: What entities look like, the most specific kinds first.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -77,18 +81,18 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
     gender = F.when(title.rlike(rf"^(?:{'|'.join(FEMALE)})\.? $"), "_f").otherwise("_m")
     names = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for pair in NAMES.items() for x in pair))
     choice = names[F.concat(script, gender)]
-    # A second name keeps apart more people than the list has names.
-    second = F.element_at(choice, (F.pmod(number(9), F.size(choice)) + 1).cast("int"))
-    name = F.concat(title, F.element_at(choice, (F.pmod(number(1), F.size(choice)) + 1).cast("int")), F.lit("-"), second,
-                    F.when(draw > 0, F.concat(F.lit("-"), F.element_at(choice, (F.pmod(number(17), F.size(choice)) + 1).cast("int")))).otherwise(""))
+    # One more name with each draw: there are always more surrogates than people, however many a corpus has.
+    pick = lambda k: F.element_at(choice, (F.pmod(F.conv(F.substring(digest, 2 * k + 1, F.lit(2)), 16, 10).cast("int"), F.size(choice)) + 1).cast("int"))
+    name = F.concat(title, F.array_join(F.transform(F.sequence(F.lit(0), F.least(draw + 1, F.lit(31))), pick), "-"))
+    longer = F.when(draw >= LONGER_FROM, F.translate(F.substring(digest, F.lit(1), F.least(draw - LONGER_FROM + 1, F.lit(64))), "abcdef", "012345")).otherwise("")
     mail = F.concat(_redrawn(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substring(digest, 40, 10), F.lit(".example.com"))
     return (F.when(is_a("email"), mail).when(entity.rlike("^[0-9a-f]+$") & (F.length(entity) >= 32), hexadecimal)
             .when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), _redrawn(F.substring(entity, 5, 100), digest)))
-            .when(is_a("ip"), F.concat_ws(".", F.lit("10"), part(0), part(1), part(2)))
+            .when(is_a("ip"), F.concat_ws(".", F.when(draw < LONGER_FROM, F.lit(10)).otherwise(F.pmod(number(25), F.lit(223)) + 1), part(0), part(1), part(2)))
             .when(is_a("name"), name)
             .when(entity.startswith("+"), F.concat(F.regexp_extract(entity, r"^(\+[0-9]{1,3})", 1),
-                                                   _redrawn(F.regexp_replace(entity, r"^\+[0-9]{1,3}", ""), digest)))
-            .otherwise(_redrawn(entity, digest)))
+                                                   _redrawn(F.regexp_replace(entity, r"^\+[0-9]{1,3}", ""), digest), longer))
+            .otherwise(F.concat(_redrawn(entity, digest), longer)))
 
 
 def repeated_draws(docs: DataFrame, key: str) -> DataFrame:
