@@ -33,20 +33,35 @@ MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 #: From this draw on, numbers get more digits: by then their own format has too few free ones.
 LONGER_FROM = 8
 
+_TITLE = rf"(?<!\p{{L}})(?:{'|'.join(FEMALE + MALE)})(?!\p{{L}})"
+_LETTERS = r"[\p{L}\p{M}]"
+#: O'Brien and Smith-Jones are one word, the end of "Smith's" is not part of the name.
+_NAME = rf"(?=\p{{Lu}}['’]?{_LETTERS})\p{{Lu}}{_LETTERS}*+(?:['’-](?!(?:[sSdD]|ll|re|ve)(?!\p{{L}})){_LETTERS}++)*+"
+#: Initials, degrees and particles, which stand before a name.
+_BEFORE = (r"(?:\p{Lu}\. ?|(?:Dr|Prof)\. ?|(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|do|dos|das|du|la|le|las|los|el|al|bin|ibn|ter|ten|af|av) "
+           r"|(?:d|l)['’])*+")
+_GAP = r"[ \u00A0./()-]"
+
 #: What entities look like, the most specific kinds first.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]*[A-Za-z0-9]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})\b",
     "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
-    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])",
+    # With a country code, up to 15 digits in groups of any size; ten after +1.
+    "phone": (rf"\+1{_GAP}{{0,2}}[0-9]{{3}}{_GAP}{{0,2}}[0-9]{{3}}{_GAP}?[0-9]{{4}}(?![0-9])"
+              rf"|(?:\+|(?<![0-9.,])00)[1-9](?:{_GAP}{{0,3}}[0-9]){{6,14}}(?![0-9])"),
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9-])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}(?![0-9-])",
-    "name": rf"\b(?:{'|'.join(FEMALE + MALE)})\.? \p{{Lu}}\p{{L}}+",
+    # Without one: an area code in brackets, three groups of digits, or a leading zero. Dates are none of these.
+    "local_phone": (rf"(?<![0-9])\((?:[0-9]{{3}}|0[0-9]{{1,4}})\){_GAP}?[0-9]{{2,4}}(?:[ .-]?[0-9]{{2,4}}){{1,3}}(?![0-9])"
+                    r"|(?<![0-9.,-])(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])"
+                    r"|(?<![0-9.,:/-])(?!0[0-9][./-][0-9]{2}[./-](?:1[89]|20)[0-9]{2}(?![0-9]))0[1-9](?:[ \u00A0./-]?[0-9]){7,9}(?![0-9:])"),
+    "name": rf"{_TITLE}\.? {_BEFORE}{_NAME}(?: {_BEFORE}{_NAME})*+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: A text without any of these can't hold an entity; most texts are passed over by this cheap test.
-HINT = rf"@|[0-9]{{2}}|\b(?:{'|'.join(FEMALE + MALE)})\b"
+#: Every entity holds one of these; most texts have none and are passed over by this cheap test.
+HINT = rf"@|[0-9]{{2}}|[0-9]\.[0-9]|\+[0-9]|AKIA|gh[pousr]_|[0-9a-f]{{32}}|{_TITLE}"
 
 
 def _digest(entity: Column, key: str, draw: Column) -> Column:
