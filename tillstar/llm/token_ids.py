@@ -5,7 +5,8 @@ splits a text. Texts are cut at the plainest of these places (before a space
 that begins a word, around line breaks, before punctuation that follows a
 letter; after a line break only if it stands alone, as the pattern splits longer
 white space by what follows), each distinct chunk is encoded once by the ``tokenizers`` library,
-and the ids of a text are gathered from that store.
+and the ids of a text are gathered from that store. A text that holds one of the
+tokenizer's added tokens, such as an end mark, is encoded whole.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -96,8 +97,36 @@ class ChunkEncoder:
             rows[other] = np.fromiter((get(h, -1) for h in hashes[other].tolist()), np.int64, len(other))
         return rows
 
+    def _with_added_tokens(self, raw: bytes, bounds: np.ndarray) -> np.ndarray:
+        """For each text, whether it holds an added token."""
+        found = np.zeros(len(bounds) - 1, bool)
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(bounds, at, "right")) - 1
+                inside = at + len(token) <= bounds[text + 1]
+                found[text] |= inside
+                at = raw.find(token, int(bounds[text + 1]) if inside else at + 1)
+        return found
+
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and each text's bounds among them."""
+        raw = data.tobytes()
+        whole = self._with_added_tokens(raw, bounds)
+        if not whole.any():
+            return self._encode_chunks(data, bounds)
+        sizes = np.diff(bounds)
+        ids, ends = self._encode_chunks(data[np.repeat(~whole, sizes)], np.concatenate([[0], np.cumsum(sizes[~whole])]))
+        texts = [raw[bounds[k]:bounds[k + 1]].decode("utf-8") for k in np.flatnonzero(whole)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.zeros(len(whole), np.int64)
+        lengths[~whole], lengths[whole] = np.diff(ends), [len(x) for x in found]
+        every, from_whole = np.zeros(lengths.sum(), self.ids.dtype), np.repeat(whole, lengths)
+        every[~from_whole], every[from_whole] = ids, np.concatenate(found)
+        return every, np.concatenate([[0], np.cumsum(lengths)])
+
+    def _encode_chunks(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
         if self.n > STORED_CHUNKS:
             self._clear()
         starts = self.cuts(data, bounds)
