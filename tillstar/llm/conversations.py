@@ -4,7 +4,8 @@ A template is any function from a list of turns to a string. Nothing is known
 about how it works: each turn's span is found by rendering the turns before it
 with and without it and comparing the two outputs. A template whose output for
 more turns does not begin with the output for fewer rewrites history, and is
-reported.
+reported. All earlier turns are rendered again with each new one, unless the
+template declares by ``looks_back`` that fewer suffice.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Turns before a new one that are rendered again with it. A template may look this far back.
-CONTEXT = 2
-
 _CONTROL = r"(?=/?s>|/?INST\]|/?turn)"
 _PLAIN, _ESCAPED = re.compile(rf"([<\[])(\\*){_CONTROL}"), re.compile(rf"([<\[])\\(\\*){_CONTROL}")
 
@@ -49,13 +47,19 @@ def instruction_template(turns: list[Turn]) -> str:
     return "".join(parts)
 
 
+#: What a turn adds to the output depends on this many turns before it, here only on whether there is one.
+#: A template may declare this if it never changes earlier output. Long conversations then take time in
+#: proportion to their length, not to its square.
+instruction_template.looks_back = 1
+
+
 class TurnSpans:
     """Locates the turns of one conversation, one after another, in a template's output."""
 
     PROBE = "\ue000"
 
     def __init__(self, template: Template):
-        self.template, self.recent = template, []
+        self.template, self.looks_back, self.recent = template, getattr(template, "looks_back", None), []
 
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """What the turn adds to the output, where its text lies in that, and whether earlier output changed."""
@@ -63,7 +67,9 @@ class TurnSpans:
         whole = self.template([*self.recent, (role, text)])
         probe = self.template([*self.recent, (role, self.PROBE)])
         rewritten = not whole.startswith(before)
-        self.recent = [*self.recent, (role, text)][-CONTEXT:]
+        self.recent.append((role, text))
+        if self.looks_back is not None:
+            del self.recent[:-max(self.looks_back, 1)]  # one at least tells a later turn from the first
         if rewritten:
             return whole, 0, 0, True
         start = probe.find(self.PROBE, len(before))
@@ -84,7 +90,8 @@ def render_conversations(turns: DataFrame, template: Template = instruction_temp
     are rendered as often as they occur. ``text_start`` and ``text_end`` bound
     the turn's text within ``rendered``, ``learned`` is true for the assistant,
     and ``rewritten`` if adding the turn changed earlier output. Rows arrive
-    sorted, and only the last few turns are held in memory.
+    sorted; in memory are the turns of one conversation, or as many as the
+    template looks back.
     """
     rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"),
                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
