@@ -35,10 +35,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays."""
-    found = near_duplicates(docs)
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, docs.doc_id == dropped.doc_id, "left_anti").dropDuplicates(["doc_id"])
+    """Of each group of near duplicates, the row with the smallest id stays.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated:
+    a row goes only if another one of its group stays. Rows without an id come
+    last in a group, and texts without words have no group.
+    """
+    # Stored, so that each row has the same key whenever it is read.
+    folder = shared_path(spark, "keyed", new_run_id())
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    stays = found.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    dropped = found.join(stays, "_row", "left_anti").select("_row")
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
