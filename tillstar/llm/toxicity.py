@@ -1,11 +1,12 @@
 """Toxic passages and a toxicity score for each document.
 
 Each word has a score: the log-odds of its use in toxic and in other labelled
-texts, under a Dirichlet prior in proportion to its overall frequency, moved towards
-zero by its own uncertainty, less a small constant. Where too little is known
-of a word, its stem (the first four letters) stands in for it, so that new
-forms of an insult count as well. Chance texts therefore
-sink on average, and a stretch of words with a high sum is unusual. All
+texts, under a Dirichlet prior in proportion to its overall frequency, less a
+small constant. Log-odds above zero count only as far as they are certain, those
+below zero in full: clean words between two insults keep them apart. For a word
+that the labelled texts do not know, its stem (the first four letters) stands in,
+so that new forms of an insult count as well. Chance texts therefore sink on
+average, and a stretch of words with a high sum is unusual. All
 maximal such stretches are found in one pass over the words. How high a stretch
 of a text of a given length comes by chance follows an extreme-value
 distribution; its parameters are fitted to the texts labelled as not toxic.
@@ -33,6 +34,8 @@ CHANCE = 0.01
 _PRIOR_TEXTS = 10.0
 _DOUBT = 3.0
 _DRIFT = 0.05
+#: A word is known if it is in so many labelled texts, or if fewer already show that it is toxic.
+_KNOWN_TEXTS = 5
 
 
 def _evidence(data: np.ndarray, bounds: np.ndarray):
@@ -79,23 +82,25 @@ class ToxicityModel:
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def __post_init__(self):
-        self.first_bits = np.zeros(1 << 16, bool)
-        self.first_bits[self.words >> np.uint64(48)] = True
+        self.first_bits = np.zeros(1 << 22, bool)
+        self.first_bits[self.words >> np.uint64(42)] = True
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """Scores of words or stems; 0 for those without evidence."""
-        found = np.zeros(len(hashes))
-        likely = np.flatnonzero(self.first_bits[hashes >> np.uint64(48)])
+        """Scores of words or stems; NaN for those that are not known."""
+        found = np.full(len(hashes), np.nan)
+        likely = np.flatnonzero(self.first_bits[hashes >> np.uint64(42)])
         if len(likely):
             at = np.minimum(np.searchsorted(self.words, hashes[likely]), len(self.words) - 1)
-            found[likely] = np.where(self.words[at] == hashes[likely], self.scores[at], 0)
+            found[likely] = np.where(self.words[at] == hashes[likely], self.scores[at], np.nan)
         return found
 
     def passages(self, data: np.ndarray, bounds: np.ndarray):
         """For each text: number of words and stretches as (first byte, end, sum)."""
         whole, stem, starts, ends, docs = _evidence(data, bounds)
         value = self.look_up(whole)
-        value = np.where(value == 0, self.look_up(stem), value) - _DRIFT
+        unknown = np.flatnonzero(np.isnan(value))
+        value[unknown] = np.nan_to_num(self.look_up(stem[unknown]))
+        value -= _DRIFT
         total = np.cumsum(value)
         hits = np.flatnonzero(value > 0)
         split = np.searchsorted(hits, docs)
@@ -124,7 +129,7 @@ def _features(excess: list[float]) -> tuple[float, float]:
 
 
 def _word_scores(docs: DataFrame, texts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and scores of all words and stems that speak for a toxic text.
+    """Hashes and scores of all words and stems that are known.
 
     docs has ``text`` and ``label``, texts the number of texts of each label.
     """
@@ -147,12 +152,14 @@ def _word_scores(docs: DataFrame, texts: dict[int, int]) -> tuple[np.ndarray, np
     if not texts.get(0) or not texts.get(1):
         return np.zeros(0, np.uint64), np.zeros(0)
     counts = (docs.select("text", "label").mapInArrow(count, "word bigint, other bigint, toxic bigint")
-              .groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where("toxic > 0"))
+              .groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
     prior = 0.5 + _PRIOR_TEXTS * (F.col("other") + F.col("toxic")) / sum(texts.values())
     odds = [F.log((F.col(c) + prior) / F.greatest(texts[k] - F.col(c) + _PRIOR_TEXTS + 1 - prior, F.lit(0.5))) for k, c in ((0, "other"), (1, "toxic"))]
     doubt = _DOUBT * F.sqrt(1 / (F.col("other") + prior) + 1 / (F.col("toxic") + prior))
-    # Only words that are significant in the sample, whose size is bounded.
-    table = counts.select("word", (odds[1] - odds[0] - doubt).alias("score")).where("score > 0").toArrow()
+    ratio = odds[1] - odds[0]
+    score = F.when(ratio > doubt, ratio - doubt).otherwise(F.least(ratio, F.lit(0.0)))
+    # The sample's size is bounded, and so is the number of words that several of its texts share.
+    table = counts.select("word", score.alias("score"), (F.col("other") + F.col("toxic")).alias("n")).where(f"score > 0 or n >= {_KNOWN_TEXTS}").toArrow()
     hashes, scores = table["word"].to_numpy().view(np.uint64), table["score"].to_numpy()
     order = np.argsort(hashes)
     return hashes[order], scores[order]
