@@ -68,7 +68,7 @@ def test_key_checks(spark):
     fact = spark.createDataFrame([("a",), ("z",), ("z",), (None,)], "k string")
     only_a = spark.createDataFrame([("a",)], "k string")
     got = [(r["key_value"], r["n_rows"]) for r in
-           foreign_key_violations(fact, "f", "k", only_a, "k").collect()]
+           foreign_key_violations(fact, "f", {"k": (only_a, "k")}).collect()]
     assert got == [("z", 2)]
 
 

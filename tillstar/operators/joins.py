@@ -1,45 +1,23 @@
 """Joins between the fact and its dimensions.
 
-Small dimensions (stores, products) are broadcast only after their row count
-has been measured against a bound; beyond the bound the join is left to
-Spark's shuffle joins, where adaptive execution splits skewed keys.
+None of them forces a broadcast: Spark ships a dimension whole only if its
+size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
+shuffles both sides, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
-                      row_bound: int | None = None) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``row_limit`` rows.
-
-    ``row_bound`` is a known upper bound on the rows of ``dim`` (such as the
-    row count of the raw table it was cleaned from, which Parquet answers
-    from file metadata); without one, the dimension itself is counted.
-    """
-    rows = row_bound if row_bound is not None else dim.count()
-    return F.broadcast(dim) if rows <= row_limit else dim
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   small: bool = False, row_limit: int = BROADCAST_ROW_LIMIT,
-                   row_bound: int | None = None) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join the fact to one dimension on ``key``; null keys never match.
 
-    ``small`` marks a dimension whose size does not grow with sales; it is
-    broadcast after a size check. Other dimensions use a shuffle join.
+    A fact row counts once for each dimension row that has its key.
     """
-    right = bounded_broadcast(dim, row_limit, row_bound) if small else dim
-    return fact.join(right, on=key, how=how)
+    return fact.join(dim, on=key, how=how)
 
 
-def keep_matching(fact: DataFrame, dim: DataFrame, key: str, small: bool = False,
-                  row_limit: int = BROADCAST_ROW_LIMIT, row_bound: int | None = None) -> DataFrame:
+def keep_matching(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Keep fact rows whose key exists in the dimension, using none of its columns."""
-    keys = dim.select(key)
-    right = bounded_broadcast(keys, row_limit, row_bound) if small else keys
-    return fact.join(right, on=key, how="left_semi")
+    return fact.join(dim.select(key), on=key, how="left_semi")

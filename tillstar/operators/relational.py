@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
@@ -22,17 +22,6 @@ def drop_columns(df: DataFrame, columns: Iterable[str], must_exist: bool = True)
     return df.drop(*[c for c in columns if c in df.columns])
 
 
-def select_columns(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Keep, reorder and alias columns."""
-    return df.select(*columns)
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    if old not in df.columns:
-        raise ValueError(f"column not found: {old}")
-    return df.withColumnRenamed(old, new)
-
-
 def null_sentinels(df: DataFrame, tokens: Sequence[str] = ("NULL",),
                    columns: Iterable[str] | None = None) -> DataFrame:
     """Null every text cell equal to one of ``tokens`` (whole cell, case-sensitive)."""
@@ -49,30 +38,11 @@ def null_by_pattern(df: DataFrame, pattern: str,
                        for c in df.columns])
 
 
-def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key columns are all null."""
-    return df.dropna(how="all", subset=list(keys))
-
-
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows holding a null in any of ``columns`` (all columns by default)."""
     return df.dropna(how="any", subset=list(columns) if columns else None)
 
 
-def fill_nulls(df: DataFrame, value: str, columns: Sequence[str]) -> DataFrame:
-    return df.fillna(value, subset=list(columns))
-
-
-def remap_column(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumn(column, text.remap_values(column, mapping))
-
-
-def group_count(df: DataFrame, key: str, counted: str | None = None,
-                alias: str = "n") -> DataFrame:
-    """Count non-null values of ``counted`` (the key itself by default) per group."""
-    return df.groupBy(key).agg(F.count(F.col(counted or key)).alias(alias))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """Sort and keep the first ``k`` rows (all rows when ``k`` is None)."""
     ordered = df.orderBy(*order)

@@ -25,20 +25,10 @@ class StarSchema:
         self.spark = spark
         self.raw_folder = raw_folder
         self.check_widths = check_widths
-        self._bounds: dict[str, int] = {}
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_folder, name)
 
-    def row_bound(self, raw_name: str) -> int:
-        """Rows of a raw table: an upper bound on the dimension cleaned from it.
-
-        Parquet answers the count from file footers, without reading columns.
-        """
-        if raw_name not in self._bounds:
-            self._bounds[raw_name] = self.raw(raw_name).count()
-        return self._bounds[raw_name]
-
     @cached_property
     def users(self) -> DataFrame:
         return conform.conform_users(self.raw("legacy_users"), self.check_widths)
@@ -85,9 +75,8 @@ class StarSchema:
         """Fact rows joined to the dimensions a query needs.
 
         A dimension whose columns are requested is inner-joined; one that is
-        only required to match is semi-joined. Stores and products are
-        fixed-size dimensions and are broadcast after a size check; dates,
-        users and cards grow with sales and use a shuffle join. When
+        only required to match is semi-joined. Spark chooses between broadcast
+        and shuffle joins by the size of each dimension. When
         ``product_price`` is requested, ``amount`` is the line amount.
         """
         wanted = {"store_code", "product_code", "date_uuid", "user_uuid", "card_number",
@@ -96,18 +85,14 @@ class StarSchema:
         if product_cols or require_product:
             if product_cols:
                 fact = join_dimension(fact, self.products.select("product_code", *product_cols),
-                                      "product_code", small=True,
-                                      row_bound=self.row_bound("product_catalog"))
+                                      "product_code")
             else:
-                fact = keep_matching(fact, self.products, "product_code", small=True,
-                                     row_bound=self.row_bound("product_catalog"))
+                fact = keep_matching(fact, self.products, "product_code")
         if store_cols:
             fact = join_dimension(fact, self.stores.select("store_code", *store_cols),
-                                  "store_code", small=True,
-                                  row_bound=self.row_bound("store_responses"))
+                                  "store_code")
         elif require_store:
-            fact = keep_matching(fact, self.stores, "store_code", small=True,
-                                 row_bound=self.row_bound("store_responses"))
+            fact = keep_matching(fact, self.stores, "store_code")
         if date_cols:
             fact = join_dimension(fact, self.date_times.select("date_uuid", *date_cols),
                                   "date_uuid")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions import measures
 from tillstar.operators import integrity
@@ -95,17 +95,9 @@ def primary_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact keys missing from their dimension, over all five foreign keys.
-
-    The fact is reduced to its distinct keys before each anti-join; those
-    reductions of the fixed-size store and product keys are small, and
-    adaptive execution broadcasts the smaller side at run time.
-    """
-    fact = tables["orders_table"]
-    parts = [integrity.foreign_key_violations(fact, "orders_table", column, tables[dim],
-                                              PRIMARY_KEYS[dim])
-             for column, dim in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    """Fact keys missing from their dimension, over all five foreign keys."""
+    return integrity.foreign_key_violations(tables["orders_table"], "orders_table",
+                                            {column: (tables[dim], PRIMARY_KEYS[dim]) for column, dim in FOREIGN_KEYS})
 
 
 def check_primary_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -215,32 +207,41 @@ class KeyViolationError(RuntimeError):
     """The staged star schema broke a primary or foreign key."""
 
 
-def build_star_schema(spark: SparkSession, raw_folder: str,
-                      warehouse_dir: str | None = None) -> DataFrame:
+def stage_star_schema(star: StarSchema, staging: str) -> dict[str, DataFrame]:
+    """Write all six tables to ``staging`` and check their keys; returns them as read back.
+
+    Writing evaluates every conversion and width check. Any violated key fails
+    the job; the message counts the violations of each key and shows some.
+    """
+    staged = {}
+    for name, df in star.tables().items():
+        df.write.parquet(wh.table_path(staging, name))
+        staged[name] = wh.read_table(star.spark, staging, name)
+    violations = primary_key_report(staged).unionByName(foreign_key_report(staged))
+    found = violations.groupBy("table_name", "column_name").agg(
+        F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"), F.min("key_value").alias("first_key")).collect()
+    if found:
+        raise KeyViolationError("key violations, nothing replaced: " + "; ".join(
+            f"{r.table_name}.{r.column_name}: {r.n_keys} keys in {r.n_rows} rows, such as {r.first_key!r}" for r in found))
+    return staged
+
+
+def build_star_schema(spark: SparkSession, raw_folder: str, warehouse_dir: str | None = None,
+                      star: StarSchema | None = None) -> DataFrame:
     """Clean and conform all six raw tables, validate keys, then replace the six tables.
 
-    Every table is first written to a staging folder of this run, which
-    evaluates every conversion and width check; the key checks then read the
-    staged copies. Only when all loads and checks pass are the six warehouse
-    tables replaced, so a failure leaves the previous tables untouched and a
-    rerun rebuilds all six. Returns ``(table_name, n_rows)`` per table.
+    Every table is written once, to a staging folder of this run, and checked
+    there. Only when all loads and checks pass do the staged tables take the
+    place of the warehouse's, so a failure leaves the previous ones untouched
+    and a rerun rebuilds all six. ``star`` gives the tables where they don't
+    come from ``raw_folder``. Returns ``(table_name, n_rows)`` per table.
     """
     warehouse = (warehouse_dir or default_warehouse(spark)).rstrip("/")
     staging = f"{warehouse}/_staging_{new_run_id()}"
-    star = StarSchema(spark, raw_folder)
     try:
-        staged = {name: wh.replace_table(df, staging, name)
-                  for name, df in star.tables().items()}
-        violations = primary_key_report(staged).unionByName(foreign_key_report(staged))
-        found = violations.limit(20).collect()
-        if found:
-            raise KeyViolationError(f"key violations, nothing written: {found}")
-        counts = []
-        for name in TABLE_ORDER:
-            written = wh.replace_table(staged[name], warehouse, name)
-            counts.append((name, written.count()))
+        stage_star_schema(star or StarSchema(spark, raw_folder), staging)
+        wh.switch_tables(spark, staging, warehouse, TABLE_ORDER)
     finally:
         wh.remove_own_folder(spark, staging)
-    schema = T.StructType([T.StructField("table_name", T.StringType(), False),
-                           T.StructField("n_rows", T.LongType(), False)])
-    return spark.createDataFrame(counts, schema)
+    counts = [wh.read_table(spark, warehouse, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name in TABLE_ORDER]
+    return reduce(DataFrame.unionByName, counts)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import new_run_id
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -15,16 +18,44 @@ def table_path(warehouse_dir: str, name: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{name}"
 
 
+def switch_tables(spark: SparkSession, staging: str, warehouse_dir: str, names: Iterable[str]) -> None:
+    """Move complete tables from ``staging`` into the place of the warehouse's own.
+
+    The data are not written again. What a table replaces is kept in
+    ``_replaced``, in a folder for each switch, so that it can be restored.
+    """
+    kept = f"{warehouse_dir.rstrip('/')}/_replaced/{new_run_id()}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(kept).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = list(names)
+    incomplete = [n for n in names if not fs.exists(path(f"{table_path(staging, n)}/_SUCCESS"))]
+    if incomplete:
+        raise FileNotFoundError(f"not completely written: {incomplete}")
+    for name in names:
+        target = path(table_path(warehouse_dir, name))
+        if fs.exists(target):
+            fs.mkdirs(path(kept))
+            if not fs.rename(target, path(f"{kept}/{name}")):
+                raise OSError(f"cannot move {target}")
+        if not fs.rename(path(table_path(staging, name)), target):
+            raise OSError(f"cannot put a new version in place of {target}; the old one is in {kept}")
+
+
 def replace_table(df: DataFrame, warehouse_dir: str, name: str) -> DataFrame:
     """Replace the table ``name`` with the rows of ``df`` and return it as read back.
 
-    The write overwrites the table's folder, so no earlier version remains and
-    a second write leaves one copy; DataFrames carry no index column, so none
-    is written.
+    The rows are written aside first, so a failure leaves the earlier table as
+    it was, and a table may be replaced by rows read from itself. A second run
+    leaves one copy; DataFrames carry no index column, so none is written.
     """
-    path = table_path(warehouse_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    staging = f"{warehouse_dir.rstrip('/')}/_staging_{new_run_id()}"
+    try:
+        df.write.parquet(table_path(staging, name))
+        switch_tables(spark, staging, warehouse_dir, [name])
+    finally:
+        remove_own_folder(spark, staging)
+    return read_table(spark, warehouse_dir, name)
 
 
 def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:

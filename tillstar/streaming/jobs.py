@@ -212,13 +212,11 @@ def stream_store_running_totals(spark: SparkSession, landing_dir: str,
     written each batch (update mode), so the latest row per store is its total.
     """
     from tillstar.plans.star import StarSchema
-    from tillstar.operators.joins import bounded_broadcast
 
     _prepare(spark)
     out, chk = _paths(spark, "store_running_totals", landing_dir, output_dir, checkpoint_dir)
     star = StarSchema(spark, landing_dir)
-    products = bounded_broadcast(star.products.select("product_code", "product_price"),
-                                 row_bound=star.row_bound("product_catalog"))
+    products = star.products.select("product_code", "product_price")
     lines = conform.conform_orders(raw_stream(spark, landing_dir, "orders_table"))
     priced = lines.join(products, "product_code")
     totals = (priced.groupBy("store_code")
