@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -16,7 +17,8 @@ RAW_TABLES = ("legacy_users", "card_pages", "store_responses", "product_catalog"
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        parts = "/*.parquet" if os.path.isdir(f"{folder}/{name}.parquet") else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet{parts}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 

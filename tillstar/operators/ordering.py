@@ -69,6 +69,41 @@ def next_in_order(df: DataFrame, value: str, tie_breaker: str, alias: str,
         _PART, "_following")
 
 
+def running_total(df: DataFrame, order: Sequence[str | Column], measure: str, position: str, before: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add each row's ``position`` from 1 in the given total order, and ``before``, the sum of ``measure`` over all earlier rows.
+
+    Each range partition adds up its own rows; a table with one row per
+    partition gives the count and sum of all partitions before it.
+    """
+    parted = _range_partitioned(df, order, partitions)
+    own = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col(measure).cast("decimal(38,2)")
+    earlier = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parted.groupBy(F.col(_PART).alias("_of")).agg(F.count(F.lit(1)).alias("_n"), F.sum(total).alias("_sum"))
+    parts = parts.select("_of", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_sum")))
+    summed = parted.withColumns({"_row": F.count(F.lit(1)).over(own), "_upto": F.sum(total).over(own)}).join(F.broadcast(parts), F.col(_PART) == F.col("_of"))
+    value = F.coalesce(total, F.lit(0))
+    return summed.select(*df.columns, (F.col("_n_before") + F.col("_row")).alias(position),
+                         (F.col("_sum_before") + F.coalesce("_upto", F.lit(0)) - value).cast("decimal(38,2)").alias(before))
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], alias: str, partitions: int | None = None) -> DataFrame:
+    """Attach to each row, as the struct ``alias``, the row just before it among those with its ``key``; null for the first.
+
+    All rows are sorted by key and ``order`` into range partitions, so the rows
+    of one frequent key spread over many tasks. A partition's first row takes
+    the last row of the partition before it.
+    """
+    parted = _range_partitioned(df, [key, *order], partitions)
+    row = F.struct(*df.columns)
+    within = parted.withColumn(alias, F.lag(row).over(Window.partitionBy(_PART).orderBy(key, *order)))
+    lasts = parted.groupBy(F.col(_PART).alias("_of")).agg(F.max_by(row, F.struct(key, *order)).alias("_last"))
+    lasts = lasts.select("_of", F.lag("_last").over(Window.orderBy("_of")).alias("_last"))
+    joined = within.join(F.broadcast(lasts), F.col(_PART) == F.col("_of")).withColumn(alias, F.coalesce(alias, "_last"))
+    return joined.select(*df.columns, F.when(F.col(alias)[key] == F.col(key), F.col(alias)).alias(alias))
+
+
 def equal_groups(position: Column | str, n_rows: Column | str, groups: int = 5) -> Column:
     """Group number 1..groups of a 1-based position among ``n_rows`` rows.
 

@@ -33,3 +33,77 @@ SELECT level_0, n_copies FROM (
            store_code, product_code, col_1, product_quantity
 ) WHERE n_copies > 1
 """
+
+# Sale lines with a known product and time, as most of the queries below count them.
+_TIMED = _C + """
+, timed AS (SELECT s.*, d.date_time FROM sale_amounts s JOIN dim_date_times d USING (date_uuid))
+"""
+
+SALES_MART_SQL = _C + """
+SELECT f.date_uuid, d.date_time, d.time_period, f.user_uuid, u.country_code, c.card_provider, f.store_code, s.store_type, s.locality, s.country_code,
+       s.continent, f.product_code, p.product_name, p.category, p.weight_class, p.product_price, f.product_quantity,
+       CAST(CAST(CAST(p.product_price AS VARCHAR) AS DECIMAL(12,2)) * f.product_quantity AS DECIMAL(18,2)) AS amount
+FROM fact_orders f LEFT JOIN dim_date_times d USING (date_uuid) LEFT JOIN dim_user_details u USING (user_uuid)
+LEFT JOIN dim_card_details c USING (card_number) LEFT JOIN dim_store_details s USING (store_code) LEFT JOIN dim_products p USING (product_code)
+"""
+
+SALES_CUBE_SQL = _C + """
+, lines AS (SELECT s.country_code, s.store_type, p.category, year(d.date_time) AS year, f.user_uuid,
+                   CAST(CAST(p.product_price AS VARCHAR) AS DECIMAL(12,2)) * f.product_quantity AS amount
+            FROM fact_orders f JOIN dim_date_times d USING (date_uuid) JOIN dim_products p USING (product_code) JOIN dim_store_details s USING (store_code))
+SELECT concat_ws('+', CASE WHEN GROUPING(country_code) = 0 THEN 'country_code' END, CASE WHEN GROUPING(store_type) = 0 THEN 'store_type' END,
+                 CASE WHEN GROUPING(category) = 0 THEN 'category' END, CASE WHEN GROUPING(year) = 0 THEN 'year' END) AS grouped_by,
+       country_code, store_type, category, year, COUNT(*), COUNT(DISTINCT user_uuid), CAST(SUM(amount) AS DECIMAL(18,2))
+FROM lines GROUP BY CUBE (country_code, store_type, category, year)
+"""
+
+USER_PURCHASE_SESSIONS_SQL = _TIMED + """
+, gaps AS (SELECT *, date_time - LAG(date_time) OVER (PARTITION BY user_uuid ORDER BY date_time) AS gap FROM timed WHERE user_uuid IS NOT NULL),
+numbered AS (SELECT *, SUM(CASE WHEN gap <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY user_uuid ORDER BY date_time RANGE UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT user_uuid, MIN(date_time), MAX(date_time), COUNT(*), CAST(SUM(amount) AS DECIMAL(18,2)) FROM numbered GROUP BY user_uuid, session
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _TIMED + """
+, months AS (SELECT user_uuid, date_trunc('month', date_time) AS month, amount FROM timed JOIN dim_user_details USING (user_uuid)),
+firsts AS (SELECT user_uuid, MIN(month) AS cohort FROM months GROUP BY user_uuid)
+SELECT CAST(cohort AS DATE), CAST(datediff('month', cohort, month) AS INTEGER) AS since, ANY_VALUE(n), COUNT(DISTINCT user_uuid),
+       COUNT(DISTINCT user_uuid) / ANY_VALUE(n), CAST(SUM(amount) AS DECIMAL(18,2))
+FROM months JOIN firsts USING (user_uuid) JOIN (SELECT cohort, COUNT(*) AS n FROM firsts GROUP BY cohort) USING (cohort) GROUP BY cohort, since
+"""
+
+_KM = "2 * 6371.0 * asin(sqrt(least(1, sin(radians({b}.latitude - {a}.latitude) / 2) ** 2 + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * sin(radians({b}.longitude - {a}.longitude) / 2) ** 2)))"
+
+CARD_TRAVEL_ALERTS_SQL = _C + f"""
+, places AS (SELECT store_code, MIN(latitude) AS latitude, MIN(longitude) AS longitude FROM dim_store_details GROUP BY store_code
+             HAVING COUNT(latitude) = COUNT(*) AND COUNT(longitude) = COUNT(*) AND COUNT(DISTINCT (latitude, longitude)) = 1),
+uses AS (SELECT DISTINCT card_number, date_time, store_code FROM fact_orders JOIN dim_date_times USING (date_uuid) JOIN places USING (store_code) WHERE card_number IS NOT NULL),
+pairs AS (SELECT *, LAG(date_time) OVER w AS before_time, LAG(store_code) OVER w AS before_store FROM uses WINDOW w AS (PARTITION BY card_number ORDER BY date_time, store_code)),
+measured AS (SELECT p.*, {_KM.format(a="a", b="b")} AS km, date_diff('microsecond', before_time, date_time) / 3600000000 AS hours
+             FROM pairs p JOIN places a ON a.store_code = before_store JOIN places b ON b.store_code = p.store_code)
+SELECT card_number, before_time, before_store, date_time, store_code, km, CASE WHEN hours > 0 THEN km / hours END FROM measured WHERE km > 900 * hours
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _C + """
+, items AS (SELECT DISTINCT user_uuid, CAST(date_time AS DATE) AS day, product_code FROM fact_orders JOIN dim_date_times USING (date_uuid)
+            WHERE user_uuid IS NOT NULL AND product_code IS NOT NULL)
+SELECT a.product_code, b.product_code, COUNT(*), COUNT(*) / (SELECT COUNT(*) FROM (SELECT DISTINCT user_uuid, day FROM items)),
+       COUNT(*) / (SELECT COUNT(*) FROM items i WHERE i.product_code = a.product_code)
+FROM items a JOIN items b ON a.user_uuid = b.user_uuid AND a.day = b.day AND a.product_code < b.product_code
+GROUP BY a.product_code, b.product_code HAVING COUNT(*) >= {min_baskets}
+"""
+
+PRODUCT_ABC_CLASSES_SQL = _C + """
+, totals AS (SELECT product_code, COALESCE(total, 0) AS total FROM (SELECT DISTINCT product_code FROM dim_products WHERE product_code IS NOT NULL)
+             LEFT JOIN (SELECT product_code, SUM(amount) AS total FROM sale_amounts GROUP BY product_code) USING (product_code)),
+placed AS (SELECT *, ROW_NUMBER() OVER w AS position, SUM(total) OVER w - total AS before, (SELECT SUM(total) FROM totals) AS every
+           FROM totals WINDOW w AS (ORDER BY total DESC, product_code ROWS UNBOUNDED PRECEDING))
+SELECT product_code, position, CAST(total AS DECIMAL(18,2)), CASE WHEN every != 0 THEN CAST(before + total AS DOUBLE) / CAST(every AS DOUBLE) END,
+       CASE WHEN before * 100 < every * 80 THEN 'A' WHEN before * 100 < every * 95 THEN 'B' ELSE 'C' END FROM placed
+"""
+
+NEAREST_STORE_SQL = _C + f"""
+, places AS (SELECT * FROM dim_store_details WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (SELECT a.store_code, b.store_code AS other, {_KM.format(a="a", b="b")} AS km FROM places a JOIN places b ON a.store_code != b.store_code)
+SELECT store_code, arg_min(other, (km, other)), MIN(km) FROM pairs GROUP BY store_code
+"""
