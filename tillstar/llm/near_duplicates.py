@@ -23,7 +23,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.text_arrays import SPACED_WORDS, mixed, runs_of, slices, utf8, words
@@ -38,6 +38,7 @@ _SKETCH_BITS = 22
 _FILTER_BITS = 24
 _ORDERS = 4
 _PARITY_WORDS = 8
+_FACTS = ("steps", "rare", "n_shared")
 _SHORT_LIVED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -141,7 +142,14 @@ def _parities(sets: list[np.ndarray]) -> pa.Array:
 
 
 def document_sets(docs: DataFrame, order, percent: int) -> DataFrame:
-    """doc_id, n_shingles, the set's mark, its group (prefix and size), its parity bits and the prefix itself."""
+    """doc_id, n_shingles, the set's mark, its group (prefix and size), its parity bits, and the prefix with its steps and its number of rare shingles."""
+    def steps(prefix: np.ndarray) -> int:
+        """The upper 16 bits of the keys that end each quarter of the prefix."""
+        if len(prefix) == 0:
+            return 0
+        ends = prefix[[-(-k * len(prefix) // 4) - 1 for k in (1, 2, 3, 4)]] >> np.uint64(48)
+        return int((ends << np.array([48, 32, 16, 0], np.uint64)).sum(dtype=np.uint64).view(np.int64))
+
     def build(batches):
         for batch in slices(batches, "text"):
             sets = order.value.key_sets(*utf8(batch.column(1)))
@@ -151,40 +159,79 @@ def document_sets(docs: DataFrame, order, percent: int) -> DataFrame:
                 "doc_id": batch.column(0), "n_shingles": np.array([len(s) for s in sets], np.int64),
                 "member": np.array([_mark(s) for s in sets], np.int64),
                 "grouped": np.array([_mark(np.append(p, np.uint64(len(s)))) for p, s in zip(prefixes, sets)], np.int64),
-                "parity": _parities(sets),
+                "parity": _parities(sets), "steps": np.array([steps(p) for p in prefixes], np.int64),
+                "rare": np.array([np.searchsorted(p, np.uint64(1 << 56)) for p in prefixes], np.int32),
                 "prefix": pa.ListArray.from_arrays(bounds, np.concatenate(prefixes).view(np.int64))})
 
-    return docs.mapInArrow(build, "doc_id bigint, n_shingles bigint, member bigint, grouped bigint, parity array<bigint>, prefix array<bigint>")
+    return docs.mapInArrow(build, "doc_id bigint, n_shingles bigint, member bigint, grouped bigint, parity array<bigint>, steps bigint, rare int, prefix array<bigint>")
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """(shingle, member, n_shingles, weight) for all members of groups that share a prefix shingle with another member."""
+    """(shingle, member, n_shingles, weight) for all members of groups that share a prefix shingle with another member.
+
+    Each row also has what ``_may_match`` needs to know of the member's group:
+    ``steps`` of the prefix, how many ``rare`` shingles it has, and
+    ``n_shared``, how many of its shingles other groups share.
+    """
     postings = sets.select("grouped", F.explode("prefix").alias("shingle"))
     frequent = F.shiftrightunsigned("shingle", 56) > 0  # known to be shared, so never brought together in one task
     alike = Window.partitionBy("shingle")
     rare = (postings.filter(~frequent).select("*", F.min("grouped").over(alike).alias("a"), F.max("grouped").over(alike).alias("b"))
             .filter("a != b").select("grouped", "shingle"))
     shared = rare.union(postings.filter(frequent)).distinct()
-    members = sets.filter("n_shingles > 0").select("grouped", "member", "n_shingles").distinct()
+    facts = shared.groupBy("grouped").agg(F.count("*").cast("int").alias("n_shared"))
+    members = sets.filter("n_shingles > 0").select("grouped", "member", "n_shingles", "steps", "rare").distinct().join(facts, "grouped", "left")
     several = members.groupBy("grouped").agg(F.min("member").alias("a"), F.max("member").alias("b")).filter("a != b")
     # Members of one group share the whole prefix: that counts as one more shingle, which alone is enough.
-    return (shared.join(members, "grouped").select("shingle", "member", "n_shingles", F.lit(1).alias("weight"))
-            .union(members.join(several, "grouped").select("grouped", "member", "n_shingles", F.lit(1 << 30))))
+    return (shared.join(members, "grouped").select("shingle", "member", "n_shingles", F.lit(1).alias("weight"), *_FACTS)
+            .union(members.join(several, "grouped").select("grouped", "member", "n_shingles", F.lit(1 << 30), *_FACTS)))
 
 
-def _candidates(rows: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members in different components that share enough of their prefixes.
+def _needed(percent: int) -> Column:
+    """How many prefix shingles two similar sets share at least.
 
-    What two sets have in common lies in the part that the prefix with the
-    smaller last shingle covers, or behind it; the latter is at most the rest
-    of that set. The prefixes must make up for what is then still missing.
+    What they have in common lies in the part of the order that both prefixes
+    cover, or behind it. Of either set, only so many shingles lie behind it:
+    its size less the quarters of its own prefix that end before the other one's.
+    """
+    both = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    step = lambda side, k: F.shiftrightunsigned(f"steps_{side}", 16 * (4 - k)).bitwiseAND(0xFFFF)
+    needed = [F.lit(1), both - F.ceil(percent * F.greatest("n_a", "n_b") / 100) + 1]
+    for one, other in ("ab", "ba"):
+        n = F.col(f"n_{one}")
+        prefix, covered = n - F.ceil(percent * n / 100) + 1, F.lit(0)
+        for k in (1, 2, 3, 4):
+            covered = F.when(step(one, k) < step(other, 4), F.ceil(k * prefix / 4)).otherwise(covered)
+        needed.append(both - n + covered)
+    return F.greatest(*needed)
+
+
+def _candidates(rows: DataFrame, others: DataFrame, percent: int, once: bool = False) -> DataFrame:
+    """Pairs (a, b) of members in different components that may be similar; ``once`` if every pair comes up in both orders.
+
+    Much is known from the members' groups before their rows are paired. A
+    prefix with a frequent shingle holds all rare ones of its set. So if two
+    sets share no rare shingle, all their rare ones are differences, and pairs
+    that have too many are left out where a frequent shingle would bring them
+    together. Pairs that do share a rare shingle meet there, and there are few.
     """
-    n = F.greatest("n_a", "n_b")
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)) - F.ceil(percent * n / 100) + 1
-    return (rows.withColumnsRenamed({"member": "a", "n_shingles": "n_a"}).join(others, "shingle")
-            .filter((F.col("component") != F.col("c_b")) & (100 * F.least("n_a", "n_b") >= percent * n))
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("n_a", "n_b").alias("n_a"), n.alias("n_b"))
-            .agg(F.sum(F.col("weight").cast("bigint")).alias("common")).filter(F.col("common") >= needed).select("a", "b"))
+    frequent = (F.shiftrightunsigned("shingle", 56) > 0) & (F.col("weight") == 1)
+    close = (100 + percent) * (F.col("rare_a") + F.col("rare_b")) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    alike = (F.col("component") != F.col("c_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    alike &= (F.col("weight") > 1) | (F.least("n_shared_a", "n_shared_b") >= _needed(percent)) & (close | ~frequent)
+    if once:
+        alike &= F.col("a") < F.col("b")
+    rows = rows.withColumnsRenamed({"member": "a", "n_shingles": "n_a", **{c: f"{c}_a" for c in _FACTS}})
+    ordered = F.col("a") < F.col("b")  # each pair is turned to have the smaller member first
+    kept = ("n", "steps", "rare")
+    pairs = rows.join(others, "shingle").filter(alike).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(frequent, 1).otherwise(0).alias("frequent"), "weight",
+        *(F.when(ordered, F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")).alias(f"{c}_{x}") for c in kept for x, y in ("ab", "ba")))
+    counted = pairs.groupBy("a", "b").agg(F.sum("frequent").alias("frequent"), F.sum(F.col("weight").cast("bigint") - F.col("frequent")).alias("rarely"),
+                                          *(F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in kept for x in "ab"))
+    left = [F.col(f"n_{x}") - F.ceil(percent * F.col(f"n_{x}") / 100) + 1 - F.col(f"rare_{x}") for x in "ab"]  # frequent shingles of each prefix
+    common = F.when(F.col("rarely") > 0, F.col("rarely") + F.least(*left)).otherwise(F.col("frequent"))
+    return counted.filter(common >= _needed(percent)).select("a", "b")
 
 
 def _few_for_each(pairs: DataFrame) -> DataFrame:
@@ -253,15 +300,15 @@ def _linked_sets(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     shared = spark.read.parquet(f"{folder}/shared")
 
     links = spark.createDataFrame([], "a bigint, b bigint")
+    as_other = [F.col(c).alias(n) for c, n in {"member": "b", "n_shingles": "n_b", "component": "c_b", **{c: f"{c}_b" for c in _FACTS}}.items()]
     open_rows, turn, left = shared.withColumn("component", F.col("member")), 0, None
     while True:
         # Compare each member with the first of those that share a shingle, in several orders.
         ranks = []
         for k in range(_ORDERS):
             place = F.xxhash64(F.lit(_ORDERS * turn + k), "member")
-            ranks += [F.min_by(c, place).alias(f"{c}{k}") for c in ("member", "n_shingles", "component")]
-        first = [F.struct(F.col(f"member{k}").alias("b"), F.col(f"n_shingles{k}").alias("n_b"), F.col(f"component{k}").alias("c_b")) for k in range(_ORDERS)]
-        firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array(*first))).alias("f"))
+            ranks.append(F.min_by(F.struct(*as_other), place).alias(f"first{k}"))
+        firsts = open_rows.groupBy("shingle").agg(*ranks).select("shingle", F.explode(F.array_distinct(F.array(*(f"first{k}" for k in range(_ORDERS))))).alias("f"))
         pairs = _candidates(open_rows, firsts.select("shingle", "f.*"), percent)
         _similar(_few_for_each(pairs), docs, sets, order, percent).write.parquet(f"{folder}/links{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links{turn}"))
@@ -269,7 +316,7 @@ def _linked_sets(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         now = (shared.join(components.withColumnRenamed("node", "member"), "member", "left")
                .withColumn("component", F.coalesce("component", "member")))
         mixed_ones = now.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("shingle")
-        open_rows = now.join(mixed_ones, "shingle").select("shingle", "member", "n_shingles", "weight", "component").checkpoint()
+        open_rows = now.join(mixed_ones, "shingle").select("shingle", "member", "n_shingles", "weight", "component", *_FACTS).checkpoint()
         sizes = open_rows.groupBy("shingle", "component").agg(F.count("*").cast("double").alias("n")).groupBy("shingle").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.sum("n").alias("rows"))
         total, rows = sizes.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.sum("rows"), F.lit(0.0))).first()
@@ -279,8 +326,7 @@ def _linked_sets(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
             break
         left = total
     if total:
-        other = open_rows.select("shingle", F.col("member").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
-        pairs = _candidates(open_rows, other, percent)
+        pairs = _candidates(open_rows, open_rows.select("shingle", *as_other), percent, once=True)
         _similar(pairs, docs, sets, order, percent).write.parquet(f"{folder}/rest")
         links = links.union(spark.read.parquet(f"{folder}/rest"))
         components = connected_components(links, "a", "b").checkpoint()
