@@ -53,22 +53,22 @@ def segments(positions: list[int], before: list[float], after: list[float]) -> l
 
     Only words that score above zero are given, each with the sum of all scores
     before and after it. A stretch is extended backwards to an earlier one as
-    long as that raises its sum (the linear-time algorithm for all maximal
-    scoring subsequences).
+    long as that raises its sum. Each stretch remembers the last one that starts
+    lower, so no stretch is passed over twice and the time is linear.
     """
-    found: list[list] = []  # first, last, sum before it, sum to its end
+    found: list[tuple] = []  # first, last, sum before it, sum to its end, last earlier one with a lower sum before it
     for at, total_before, total in zip(positions, before, after):
-        new = [at, at, total_before, total]
+        first, k = at, len(found) - 1
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= new[2]:
-                k -= 1
-            if k < 0 or found[k][3] >= new[3]:
+            while k >= 0 and found[k][2] >= total_before:
+                k = found[k][4]
+            if k < 0 or found[k][3] >= total:
                 break
-            new = [found[k][0], new[1], found[k][2], new[3]]
+            first, _, total_before, _, lower = found[k]
             del found[k:]
-        found.append(new)
-    return [(a, b, after - before) for a, b, before, after in found]
+            k = lower
+        found.append((first, at, total_before, total, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 @dataclass
