@@ -49,14 +49,22 @@ def _letter_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return letters[kept], before[first]
 
 
-def _ngrams(letters: np.ndarray, order: int) -> np.ndarray:
-    """The bucket of the n-gram that begins at each position; the last ones are padded."""
+def _ngrams(letters: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """The bucket of the n-gram that begins at each position; those at the end of a text go on with spaces."""
+    def mixed(parts) -> np.ndarray:
+        found = np.full(len(parts[0]), order, np.uint32)
+        for part in parts:
+            found = (found ^ part) * np.uint32(0x9E3779B1)
+            found ^= found >> np.uint32(15)
+        return found >> np.uint32(32 - BUCKET_BITS)
+
     padded = np.concatenate([letters, np.full(order - 1, _SPACE, np.uint32)])
-    mixed = np.full(len(letters), order, np.uint32)
-    for k in range(order):
-        mixed = (mixed ^ padded[k:k + len(letters)]) * np.uint32(0x9E3779B1)
-        mixed ^= mixed >> np.uint32(15)
-    return mixed >> np.uint32(32 - BUCKET_BITS)
+    grams = mixed([padded[k:k + len(letters)] for k in range(order)])
+    starts, ends = bounds[:-1], bounds[1:]
+    for left in range(1, order):  # letters left in the text
+        at = ends[ends - starts >= left] - left
+        grams[at] = mixed([padded[at + k] if k < left else np.full(len(at), _SPACE, np.uint32) for k in range(order)])
+    return grams
 
 
 def _text_slices(batches):
@@ -79,7 +87,7 @@ class LanguageModel:
         sums = np.zeros((len(filled), len(self.languages)))
         step = max(1, (1 << 22) // max(1, len(self.languages)))
         for order in range(1, ORDERS + 1) if self.languages and len(letters) else ():
-            grams = _ngrams(letters, order)
+            grams = _ngrams(letters, bounds, order)
             for first in range(0, len(grams), step):
                 last = min(first + step, len(grams))
                 docs = np.flatnonzero(filled & (bounds[:-1] < last) & (bounds[1:] > first))
@@ -99,7 +107,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
             languages, which = np.unique(np.array(batch.column(1).to_pylist(), object).astype(str), return_inverse=True)
             which = np.repeat(which, np.diff(bounds))
             for order in range(1, ORDERS + 1):
-                cells = np.bincount(which << BUCKET_BITS | _ngrams(letters, order), minlength=len(languages) << BUCKET_BITS)
+                cells = np.bincount(which << BUCKET_BITS | _ngrams(letters, bounds, order), minlength=len(languages) << BUCKET_BITS)
                 for language, cell in zip(languages.tolist(), cells.reshape(len(languages), -1)):
                     counts[language] = counts.get(language, 0) + cell
         for language, cell in counts.items():
