@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.llm.full_text_index import FullTextIndex
+from tillstar.session import new_run_id, shared_path
 from tillstar.llm.text_arrays import PLAIN_WORDS, slices, utf8, words
 
 WINDOW = 10
@@ -117,10 +118,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     result = kept.selectExpr("*", "cast(0 as bigint) n_words", "cast(array() as array<string>) found_items",
                              "cast(array() as array<struct<start:bigint,end:bigint>>) found_spans", "cast(0 as bigint) n_hit")
     schema = StructType(kept.schema.fields + StructType.fromDDL(_COLUMNS).fields)
-    blocks = list(phrase_blocks(benchmark, window)) or [None]
-    for block in blocks:
-        result = result.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(block)), schema)
-    return result
+    spark, blocks = docs.sparkSession, phrase_blocks(benchmark, window)
+    block = next(blocks, None)
+    while True:
+        result = result.mapInArrow(_search(spark.sparkContext.broadcast(block)), schema)
+        block = next(blocks, None)
+        if block is None:
+            return result
+        # What earlier blocks have found is stored, so that only one is held at a time.
+        folder = shared_path(spark, "passages", new_run_id())
+        result.write.parquet(folder)
+        result = spark.read.parquet(folder)
 
 
 def _search(shared):
@@ -134,8 +142,9 @@ def _search(shared):
             spans = [[(s["start"], s["end"]) for s in x] for x in batch.column(names.index("found_spans")).to_pylist()]
             for first, rows, size, of, bounds in block.occurrences(hashes, docs) if block and len(hashes) else ():
                 owner = np.searchsorted(docs, first, side="right") - 1
-                for doc in np.unique(owner).tolist():
-                    mine = owner == doc
+                order = np.argsort(owner, kind="stable")
+                hit, begins = np.unique(owner[order], return_index=True)
+                for doc, mine in zip(hit.tolist(), np.split(order, begins[1:])):
                     for row in np.unique(rows[mine]).tolist():
                         items[doc].update(block.items[k] for k in of[bounds[row]:bounds[row + 1]].tolist())
                     begin = first[mine] - docs[doc]
