@@ -17,6 +17,7 @@ from tillstar.llm.packing import pack_documents
 from tillstar.llm.surrogates import replace_personal_data
 from tillstar.llm.toxicity import TOXIC_SCORE, find_toxicity, train_toxicity_model
 from tillstar.session import new_run_id, shared_path
+from tillstar.sources.warehouse import remove_own_folder
 
 SURROGATE_KEY = "example key"
 
@@ -79,9 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``folder``."""
+    """Apply all stages to the ``documents`` in ``folder``.
+
+    A stage's result is removed once the next stage has written its own.
+    """
     docs, out = spark.read.parquet(f"{folder}/documents.parquet"), shared_path(spark, "corpus", new_run_id())
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{out}/{k}")
         docs = spark.read.parquet(f"{out}/{k}")
+        if k:
+            remove_own_folder(spark, f"{out}/{k - 1}")
     return docs
