@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tillstar.plans.conform import ORDER_COLUMNS, conform_orders
+from tillstar.plans.conform import conform_orders
 from tillstar.plans.star import StarSchema
 
 # Relative standard deviation of the distinct-count sketches.
@@ -65,17 +65,16 @@ def approx_top_products(spark: SparkSession, raw_folder: str,
             .select("product_code", F.col("units").cast("long").alias("approx_units")))
 
 
-def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
-                      identity: list[str]) -> DataFrame:
+def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
     """Draw each row independently with probability ``fraction`` within its stratum.
 
-    The draw is a hash of the row's identity columns and the seed, so the
-    same seed and input give the same rows on any cluster layout and after
-    any task retry (``rand`` would depend on the partitioning).
+    The draw is a hash of the row, the seed and, for equal rows, their number,
+    so the same seed and input give the same rows on any cluster layout and
+    after any task retry (``rand`` would depend on the partitioning).
     """
-    h = F.xxhash64(F.lit(seed), F.col(stratum), *[F.col(c) for c in identity])
-    u = (F.abs(h % F.lit(1 << 53)).cast("double")) / float(1 << 53)
-    return df.filter(u < fraction)
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    h = F.xxhash64(F.lit(seed), F.col(stratum), *df.columns, "_copy")
+    return copies.filter(F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53) < fraction).select(*df.columns)
 
 
 def sample_orders_by_store(spark: SparkSession, raw_folder: str, fraction: float = 0.01,
@@ -83,4 +82,4 @@ def sample_orders_by_store(spark: SparkSession, raw_folder: str, fraction: float
     """A reproducible random sample of sale lines, stratified by store, for audits."""
     raw = StarSchema(spark, raw_folder).raw("orders_table")
     fact = conform_orders(raw, keep=("level_0",))
-    return stratified_sample(fact, "store_code", fraction, seed, ["level_0", *ORDER_COLUMNS])
+    return stratified_sample(fact, "store_code", fraction, seed)

@@ -87,12 +87,10 @@ def classify_product_category(spark: SparkSession, raw_folder: str) -> DataFrame
     return scored.select("product_code", "predicted_category", "category")
 
 
-def forecast_monthly_sales(spark: SparkSession, raw_folder: str, horizon: int = 3,
-                           history_months: int = 36) -> DataFrame:
+def forecast_monthly_sales(spark: SparkSession, raw_folder: str, horizon: int = 3) -> DataFrame:
     """Forecast the next ``horizon`` months of sales amount per store type.
 
-    Per store type, monthly totals (months without sales count as zero) over
-    the last ``history_months`` months feed a least-squares trend line
+    Per store type, the totals of all months (those without sales count as zero) feed a least-squares trend line
     (aggregates of t, y, t*y and t*t, so no per-group Python runs), scaled by
     the store type's average share of each calendar month over all its
     history. Months count from the latest month with any sale.
@@ -103,10 +101,9 @@ def forecast_monthly_sales(spark: SparkSession, raw_folder: str, horizon: int =
     month_no = F.year("date_time") * 12 + F.month("date_time") - 1
     monthly = (lines.groupBy("store_type", month_no.alias("m"))
                .agg(F.sum("amount").cast("double").alias("sales")))
-    last = monthly.agg(F.max("m").alias("last_m"))
+    last = monthly.agg(F.max("m").alias("last_m"), F.min("m").alias("first_m"))
     types = monthly.select("store_type").distinct()
-    window_months = last.select(F.explode(F.sequence(F.col("last_m") - history_months + 1,
-                                                     F.col("last_m"))).alias("m"))
+    window_months = last.select(F.explode(F.sequence("first_m", "last_m")).alias("m"))
     grid = types.crossJoin(window_months)
     hist = (grid.join(monthly, ["store_type", "m"], "left")
             .withColumn("sales", F.coalesce("sales", F.lit(0.0)))
