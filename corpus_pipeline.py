@@ -22,6 +22,11 @@ from tillstar.sources.warehouse import remove_own_folder
 SURROGATE_KEY = "example key"
 
 
+def _few_texts_at_once(spark: SparkSession) -> None:
+    """Send whole texts to Python in small batches, so that workers which serve all stages need little memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with ``n_chars`` as it is after the text has changed."""
     if "n_chars" in columns:
@@ -31,6 +36,7 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score as toxic go."""
+    _few_texts_at_once(spark)
     model = train_toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return find_toxicity(docs, model).where(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
 
@@ -42,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     a row goes only if another one of its group stays. Rows without an id come
     last in a group, and texts without words have no group.
     """
+    _few_texts_at_once(spark)
     # Stored, so that each row has the same key whenever it is read.
     folder = shared_path(spark, "keyed", new_run_id())
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
@@ -55,6 +62,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages of benchmark items are cut out; a document that has nothing else goes."""
+    _few_texts_at_once(spark)
     found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     rest = found.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
     return _with_length(cut_benchmark_passages(rest), docs.columns)
@@ -67,6 +75,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents become pieces of training sequences, with their token ids."""
+    _few_texts_at_once(spark)
     return pack_documents(docs, keep_ids=True)
 
 
