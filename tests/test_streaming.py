@@ -39,3 +39,16 @@ def test_a_table_that_cannot_be_read_fails_the_upsert(spark, tmp_path):
     with pytest.raises(Exception):
         jobs._upsert_batches(spark, f"{tmp_path}/out", "k", ("n",))(batch, 0)
     assert (tmp_path / "out" / "part-0.parquet").exists()
+
+
+def test_a_stop_in_the_middle_of_an_upsert_loses_nothing(spark, tmp_path):
+    merge = jobs._upsert_batches(spark, f"{tmp_path}/table", "k", ("n",))
+    rows = lambda *values: spark.createDataFrame(list(values), "k string, n int")
+    merge(rows(("a", 1), ("b", 1), ("b", 3)), 0)
+    broken = rows(("a", 2), ("c", 1)).selectExpr("k", "if(k = 'c', raise_error('made up'), n) AS n")
+    with pytest.raises(Exception, match="made up"):
+        merge(broken, 1)
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/table").collect())) == [("a", 1), ("b", 3)]
+    for _ in range(2):  # the batch comes again
+        merge(rows(("a", 2), ("c", 1), ("b", 2)), 1)
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/table").collect())) == [("a", 2), ("b", 3), ("c", 1)]

@@ -57,8 +57,8 @@ def clean_users(raw: DataFrame) -> DataFrame:
     return df.filter(F.col("user_uuid").isNotNull())
 
 
-def conform_users(raw: DataFrame, check_widths: bool = True) -> DataFrame:
-    """The typed user dimension ``dim_user_details`` from the source user table."""
+def conform_users(raw: DataFrame, check_widths: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed user dimension ``dim_user_details`` from the source user table; ``keep`` names raw columns to carry in front."""
     df = clean_users(raw)
     cols = {c: F.col(c) for c in USER_COLUMNS}
     cols["user_uuid"] = keys.canonical_uuid("user_uuid", "user_uuid")
@@ -66,7 +66,7 @@ def conform_users(raw: DataFrame, check_widths: bool = True) -> DataFrame:
         cols["country_code"] = keys.require_max_length("country_code", 2, "country_code")
         cols["first_name"] = keys.require_max_length("first_name", 255, "first_name")
         cols["last_name"] = keys.require_max_length("last_name", 255, "last_name")
-    return df.select(*[cols[c].alias(c) for c in USER_COLUMNS])
+    return df.select(*keep, *[cols[c].alias(c) for c in USER_COLUMNS])
 
 
 # ---------------------------------------------------------------- cards
@@ -210,12 +210,13 @@ def clean_date_times(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("timestamp").contains(":"))
 
 
-def conform_date_times(raw: DataFrame, check_widths: bool = True) -> DataFrame:
-    """The typed date dimension ``dim_date_times``: one timestamp per sale."""
+def conform_date_times(raw: DataFrame, check_widths: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed date dimension ``dim_date_times``: one timestamp per sale; ``keep`` names raw columns to carry in front."""
     df = clean_date_times(raw)
     period = (keys.require_max_length("time_period", 10, "time_period") if check_widths
               else F.col("time_period"))
     return df.select(
+        *keep,
         dates.assemble_timestamp("year", "month", "day", "timestamp").alias("date_time"),
         period.alias("time_period"),
         keys.canonical_uuid("date_uuid", "date_uuid").alias("date_uuid"),

@@ -18,11 +18,12 @@ def table_path(warehouse_dir: str, name: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{name}"
 
 
-def switch_tables(spark: SparkSession, staging: str, warehouse_dir: str, names: Iterable[str]) -> None:
+def switch_tables(spark: SparkSession, staging: str, warehouse_dir: str, names: Iterable[str]) -> str:
     """Move complete tables from ``staging`` into the place of the warehouse's own.
 
     The data are not written again. What a table replaces is kept in
-    ``_replaced``, in a folder for each switch, so that it can be restored.
+    ``_replaced``, in a folder for each switch, so that it can be restored;
+    that folder is returned.
     """
     kept = f"{warehouse_dir.rstrip('/')}/_replaced/{new_run_id()}"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -39,6 +40,7 @@ def switch_tables(spark: SparkSession, staging: str, warehouse_dir: str, names:
                 raise OSError(f"cannot move {target}")
         if not fs.rename(path(table_path(staging, name)), target):
             raise OSError(f"cannot put a new version in place of {target}; the old one is in {kept}")
+    return kept
 
 
 def replace_table(df: DataFrame, warehouse_dir: str, name: str) -> DataFrame:

@@ -16,14 +16,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.dates import assemble_timestamp
-from tillstar.functions.keys import canonical_uuid
 from tillstar.functions.measures import line_amount, money
 from tillstar.plans import conform
-from tillstar.session import shared_path
+from tillstar.session import new_run_id, shared_path
+from tillstar.sources import warehouse as wh
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Hash buckets of a dimension's key; an upsert rewrites only the buckets it touches.
-KEY_BUCKETS = 64
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -92,26 +90,34 @@ def stream_dedup_orders(spark: SparkSession, landing_dir: str, output_dir: str |
 # ---------------------------------------------------------------- dimension upserts
 
 def _upsert_batches(spark: SparkSession, out: str, key: str, newest_by: tuple[str, ...]):
-    """A ``foreachBatch`` function merging a batch into a key-bucketed Parquet table.
+    """A ``foreachBatch`` function merging a batch into a Parquet table.
 
     Of all rows with one key, those already in the table included, the one with
-    the greatest ``newest_by`` columns stays, so an older row that arrives later
-    changes nothing. Only the buckets that the batch touches are overwritten. A
-    table that cannot be read fails the job; only a missing one is started anew.
+    the greatest ``newest_by`` columns stays, so an older row that arrives later,
+    or a batch that is repeated after a stop, changes nothing. The new version is
+    written aside and takes the old one's place when complete. A table that
+    cannot be read fails the job; only the first batch may find none.
     """
+    folder, name = out.rsplit("/", 1)
+    earlier = []  # whether this run wrote the version that is replaced
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")).checkpoint()
+        rows = batch
         try:
-            current = spark.read.parquet(out)
+            rows = rows.unionByName(spark.read.parquet(out))
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
+            if error.getCondition() != "PATH_NOT_FOUND" or batch_id > 0:
                 raise
-        else:
-            touched = rows.select("_bucket").distinct()
-            rows = rows.unionByName(current.join(F.broadcast(touched), "_bucket", "left_semi"))
-        newest = Window.partitionBy(key).orderBy(*(F.desc(c) for c in newest_by))
-        merged = rows.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").drop("_rn")
-        merged.checkpoint().write.mode("overwrite").partitionBy("_bucket").parquet(out)
+        newest = F.max_by(F.struct(*rows.columns), F.struct(*newest_by)).alias("newest")
+        staging = f"{folder}/_staging_{new_run_id()}"
+        try:
+            rows.groupBy(key).agg(newest).select("newest.*").write.parquet(wh.table_path(staging, name))
+            replaced = wh.switch_tables(spark, staging, folder, [name])
+        finally:
+            wh.remove_own_folder(spark, staging)
+        if earlier:
+            wh.remove_own_folder(spark, replaced)
+        earlier.append(batch_id)
 
     return merge
 
@@ -123,13 +129,10 @@ def stream_date_times_upsert(spark: SparkSession, landing_dir: str,
     _prepare(spark)
     out, chk = _paths(spark, "date_times_upsert", landing_dir, output_dir, checkpoint_dir)
     raw = raw_stream(spark, landing_dir, "date_times")
-    dims = conform.clean_date_times(raw).select(
-        assemble_timestamp("year", "month", "day", "timestamp").alias("date_time"),
-        "time_period", canonical_uuid("date_uuid", "date_uuid").alias("date_uuid"),
-        "received_at")
+    dims = conform.conform_date_times(raw, keep=("received_at",))
     _run(dims.writeStream.foreachBatch(_upsert_batches(spark, out, "date_uuid", ("received_at", "date_time"))),
          chk)
-    return spark.read.parquet(out).drop("_bucket", "received_at")
+    return spark.read.parquet(out).select("date_uuid", "date_time", "time_period")
 
 
 def stream_user_upsert(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
@@ -142,11 +145,9 @@ def stream_user_upsert(spark: SparkSession, landing_dir: str, output_dir: str |
     _prepare(spark)
     out, chk = _paths(spark, "user_upsert", landing_dir, output_dir, checkpoint_dir)
     raw = raw_stream(spark, landing_dir, "legacy_users")
-    users = conform.clean_users(raw).select(
-        canonical_uuid("user_uuid", "user_uuid").alias("user_uuid"),
-        *[c for c in conform.USER_COLUMNS if c != "user_uuid"], "index")
+    users = conform.conform_users(raw, keep=("index",))
     _run(users.writeStream.foreachBatch(_upsert_batches(spark, out, "user_uuid", ("index",))), chk)
-    return spark.read.parquet(out).drop("_bucket", "index")
+    return spark.read.parquet(out).select(*conform.USER_COLUMNS)
 
 
 # ---------------------------------------------------------------- event-time aggregates
