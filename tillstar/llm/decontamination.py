@@ -11,8 +11,6 @@ exact, and neither applies when the benchmarks use every word.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
