@@ -10,7 +10,7 @@ filter that Spark fuses into the scan's code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tillstar.functions import dates, keys, measures, text
 from tillstar.operators import relational as rel
