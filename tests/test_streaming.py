@@ -3,7 +3,43 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.streaming import jobs
+from tests.oracle import assert_same_rows, duck_rows
+from tillstar.sources.raw import RAW_TABLES, read_raw
+from tillstar.streaming import jobs, streams_sql as sql
+
+JOBS = [(jobs.stream_orders_to_fact, sql.ORDERS_TO_FACT_SQL), (jobs.stream_date_times_upsert, sql.DATE_TIMES_UPSERT_SQL),
+        (jobs.stream_hourly_sales, sql.HOURLY_SALES_SQL), (jobs.stream_late_rows_report, sql.LATE_ROWS_REPORT_SQL),
+        (jobs.stream_store_running_totals, sql.STORE_RUNNING_TOTALS_SQL)]
+
+
+@pytest.mark.parametrize("job,reference", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_all_landed_rows_count_over_several_deliveries(spark, small_dir, tmp_path, job, reference):
+    """Rows land in three deliveries by time, one of them out of order; made-up rows land late, early, twice and without a quantity."""
+    raw = {name: read_raw(spark, small_dir, name) for name in RAW_TABLES}
+    some = lambda c, n: F.crc32(F.col(c).cast("string").cast("binary")) % n
+    moved = F.make_interval(hours=F.when(some("date_uuid", 5) == 0, 49).when(some("date_uuid", 5) == 1, -30).otherwise(0))
+    times = raw["date_times"].withColumn("received_at", F.col("received_at") + moved)
+    again = times.filter(some("date_uuid", 7) == 0).withColumns({"received_at": F.col("received_at") + F.make_interval(hours=F.lit(1)), "day": F.lit("3")})
+    lines = raw["orders_table"].withColumn("product_quantity", F.when(some("level_0", 6) > 0, F.col("product_quantity")))
+    raw |= {"date_times": times.union(again), "orders_table": lines.union(lines.filter(some("level_0", 3) == 0))}
+    for name in set(raw) - {"date_times", "orders_table"}:
+        raw[name].write.parquet(f"{tmp_path}/land/{name}.parquet")
+    streamed = "orders_table" if job in (jobs.stream_orders_to_fact, jobs.stream_store_running_totals) else "date_times"
+    other = ({"orders_table", "date_times"} - {streamed}).pop()
+    raw[other].write.parquet(f"{tmp_path}/land/{other}.parquet")
+    part = F.year("received_at") % 3 if streamed == "date_times" else F.col("level_0") % 3
+    for delivery in (0, 2, 1):
+        raw[streamed].filter(part == delivery).write.mode("append").parquet(f"{tmp_path}/land/{streamed}.parquet")
+        found = job(spark, f"{tmp_path}/land", output_dir=f"{tmp_path}/table", checkpoint_dir=f"{tmp_path}/progress").collect()
+        assert_same_rows(found, duck_rows(f"{tmp_path}/land", reference))
+    assert found
+    assert_same_rows(job(spark, f"{tmp_path}/land", output_dir=f"{tmp_path}/table", checkpoint_dir=f"{tmp_path}/progress").collect(), found)
+
+
+def test_a_stream_does_not_hide_the_rows_of_a_loaded_table(spark, small_dir, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/orders_table")
+    with pytest.raises(FileExistsError):
+        jobs.stream_orders_to_fact(spark, small_dir, f"{tmp_path}/orders_table", f"{tmp_path}/progress")
 
 
 @pytest.mark.parametrize("as_folder", [False, True])

@@ -18,6 +18,12 @@ def table_path(warehouse_dir: str, name: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{name}"
 
 
+def table_exists(spark: SparkSession, warehouse_dir: str, name: str) -> bool:
+    """Whether the warehouse holds a completely written table of that name."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path(warehouse_dir, name)}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def switch_tables(spark: SparkSession, staging: str, warehouse_dir: str, names: Iterable[str]) -> str:
     """Move complete tables from ``staging`` into the place of the warehouse's own.
 
