@@ -11,12 +11,14 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ("legacy_users", "card_pages", "store_responses", "product_catalog",
-              "orders_table", "date_times")
+              "orders_table", "date_times", "product_revisions")
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in RAW_TABLES:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         parts = "/*.parquet" if os.path.isdir(f"{folder}/{name}.parquet") else ""
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet{parts}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]

@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows, duck_rows
 from tillstar.functions.geo import great_circle_km
 from tillstar.operators.ordering import running_total, with_previous
 from tillstar.plans import analytics_sql as sql
-from tillstar.plans import behaviour, catalogue, mart, stores
+from tillstar.plans import behaviour, catalogue, mart, product_history, stores
 from tillstar.sources.raw import RAW_TABLES, read_raw
 
 CASES = [
@@ -18,18 +18,22 @@ CASES = [
     (behaviour.user_purchase_sessions, sql.USER_PURCHASE_SESSIONS_SQL), (behaviour.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
     (behaviour.card_travel_alerts, sql.CARD_TRAVEL_ALERTS_SQL), (catalogue.product_abc_classes, sql.PRODUCT_ABC_CLASSES_SQL), (stores.nearest_store, sql.NEAREST_STORE_SQL),
     (lambda spark, folder: behaviour.products_bought_together(spark, folder, 1), sql.PRODUCTS_BOUGHT_TOGETHER_SQL.replace("{min_baskets}", "1")),
+    (behaviour.basket_size_distribution, sql.BASKET_SIZE_DISTRIBUTION_SQL), (product_history.build_product_history, sql.PRODUCT_HISTORY_SQL),
+    (product_history.sales_at_dated_prices, sql.SALES_AT_DATED_PRICES_SQL), (product_history.repeated_dimension_keys, sql.REPEATED_DIMENSION_KEYS_SQL),
 ]
-NAMES = ["mart", "cube", "sessions", "cohorts", "travel", "abc", "nearest", "together"]
+NAMES = ["mart", "cube", "sessions", "cohorts", "travel", "abc", "nearest", "together", "baskets", "history", "dated", "repeated"]
 
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, small_dir, tmp_path_factory) -> str:
     """The small tables with made-up oddities: keys in several dimension rows, missing and unknown keys, close sales by one customer."""
     folder = str(tmp_path_factory.mktemp("odd"))
-    raw = {name: read_raw(spark, small_dir, name) for name in RAW_TABLES}
+    raw = {name: read_raw(spark, small_dir, name) for name in (*RAW_TABLES, "product_revisions")}
     some = lambda c, n: F.crc32(F.col(c).cast("string").cast("binary")) % n == 0
     dearer = raw["product_catalog"].filter(some("product_code", 3)).withColumns({"product_price": F.lit("£3.005"), "category": F.lit("other")})
-    raw["product_catalog"] = raw["product_catalog"].union(dearer)
+    raw["product_catalog"] = raw["product_catalog"].union(dearer.withColumn("index", F.col("index") + 100_000))
+    same_start = raw["product_revisions"].filter(some("revision", 2)).withColumns({"revision": F.col("revision") + 100_000, "category": F.lit("revised")})
+    raw["product_revisions"] = raw["product_revisions"].union(same_start)
     raw["legacy_users"] = raw["legacy_users"].union(raw["legacy_users"].filter(some("user_uuid", 4)).withColumn("country_code", F.lit("US")))
     lines = raw["orders_table"].withColumns({c: F.when(~some("level_0", n), F.col(c)) for c, n in (("user_uuid", 7), ("store_code", 5), ("card_number", 11), ("date_uuid", 13), ("product_quantity", 6))})
     lines = lines.withColumn("product_code", F.when(some("level_0", 9), "unknown").otherwise(F.col("product_code")))

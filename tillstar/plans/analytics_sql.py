@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for some of the sales and store analytics."""
 
-from tillstar.plans.star_sql import CONFORMED_TABLES_SQL as _C
+from tillstar.plans.star_sql import CONFORMED_TABLES_SQL as _C, PRODUCT_VERSIONS_SQL as _V
 
 STORE_FOOTPRINT_SQL = _C + """
 SELECT continent, country_code, store_type, COUNT(*) AS n_stores,
@@ -107,3 +107,29 @@ NEAREST_STORE_SQL = _C + f"""
 pairs AS (SELECT a.store_code, b.store_code AS other, {_KM.format(a="a", b="b")} AS km FROM places a JOIN places b ON a.store_code != b.store_code)
 SELECT store_code, arg_min(other, (km, other)), MIN(km) FROM pairs GROUP BY store_code
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = _C + """
+, baskets AS (SELECT SUM(COALESCE(product_quantity, 0)) AS units FROM fact_orders JOIN dim_date_times USING (date_uuid)
+              WHERE user_uuid IS NOT NULL GROUP BY user_uuid, CAST(date_time AS DATE))
+SELECT CAST(units AS BIGINT) AS basket_units, COUNT(*), SUM(COUNT(*)) OVER (ORDER BY units) / CAST((SELECT COUNT(*) FROM baskets) AS DOUBLE) FROM baskets GROUP BY units
+"""
+
+PRODUCT_HISTORY_SQL = _V + "SELECT * FROM versions"
+
+SALES_AT_DATED_PRICES_SQL = _V + """
+, priced AS (SELECT *, CAST(CAST(product_price AS VARCHAR) AS DECIMAL(12,2)) AS price FROM versions)
+SELECT year(d.date_time) AS year, v.category, COUNT(*), CAST(SUM(f.product_quantity * v.price) AS DECIMAL(18,2)), CAST(SUM(f.product_quantity * c.price) AS DECIMAL(18,2))
+FROM fact_orders f JOIN dim_date_times d USING (date_uuid) JOIN priced v ON v.product_code = f.product_code
+ AND (v.valid_from IS NULL OR v.valid_from <= d.date_time) AND (v.valid_to IS NULL OR d.date_time < v.valid_to)
+JOIN priced c ON c.product_code = f.product_code AND c.is_current GROUP BY year(d.date_time), v.category
+"""
+
+# One dimension at a time: its rows by key, beside the fact rows that hold the key.
+_REPEATED = """SELECT '{dim}', '{key}', CAST(d.k AS VARCHAR), d.n, d.v, f.n, d.n * f.n
+FROM (SELECT {key} AS k, COUNT(*) AS n, COUNT(DISTINCT t) AS v FROM {rows} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1) d
+JOIN (SELECT {key} AS k, COUNT(*) AS n FROM fact_orders GROUP BY {key}) f ON f.k = d.k"""
+_DIMENSIONS = {"dim_user_details": "user_uuid", "dim_card_details": "card_number", "dim_store_details": "store_code", "dim_products": "product_code", "dim_date_times": "date_uuid"}
+
+REPEATED_DIMENSION_KEYS_SQL = _V + """
+, all_products AS (SELECT * FROM dim_products UNION ALL SELECT * EXCLUDE (number, valid_from) FROM revised_products)
+""" + " UNION ALL ".join(_REPEATED.format(dim=dim, key=key, rows="all_products" if dim == "dim_products" else dim) for dim, key in _DIMENSIONS.items())

@@ -164,13 +164,13 @@ def clean_products(raw: DataFrame) -> DataFrame:
         "unreadable product weight"))
 
 
-def conform_products(raw: DataFrame) -> DataFrame:
-    """The typed product dimension ``dim_products`` from catalogue CSV rows."""
+def conform_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed product dimension ``dim_products`` from catalogue CSV rows; ``keep`` names raw columns to carry in front."""
     df = clean_products(raw)
     price = keys.strict_cast(text.replace_text("product_price", "£", ""), "double",
                              "product_price")
     return df.select(
-        "product_code", "product_name",
+        *keep, "product_code", "product_name",
         price.alias("product_price"),
         "weight", "category", "EAN",
         dates.parse_mixed_date("date_added", strict=True, name="date_added").alias("date_added"),

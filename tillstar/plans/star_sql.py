@@ -69,6 +69,27 @@ def _readable(col: str) -> str:
             f"OR regexp_matches({col}, '{_SINGLE}'))")
 
 
+def _products(name: str, source: str, number: str, more: str = "") -> str:
+    """The conformed products of one raw table, with ``more`` of its columns in front."""
+    return f"""{name}_kept AS (
+  SELECT * FROM {source}
+  WHERE product_name IS NOT NULL AND product_price IS NOT NULL AND weight IS NOT NULL
+    AND category IS NOT NULL AND "EAN" IS NOT NULL AND date_added IS NOT NULL
+    AND uuid IS NOT NULL AND removed IS NOT NULL AND product_code IS NOT NULL
+    AND "{number}" IS NOT NULL
+    AND ({_readable('weight')} OR length(weight) < 10)
+),
+{name} AS (
+  SELECT {more}product_code, product_name,
+         CAST(replace(product_price, '£', '') AS DOUBLE) AS product_price,
+         w AS weight, category, "EAN", {_mixed_date('date_added')} AS date_added,
+         {_uuid('uuid')} AS uuid, removed IS DISTINCT FROM 'Removed' AS still_available,
+         CASE WHEN w < 2 THEN 'Light' WHEN w < 40 THEN 'Mid_Sized' WHEN w < 140 THEN 'Heavy'
+              WHEN w >= 140 THEN 'Truck_Required' END AS weight_class
+  FROM (SELECT *, {_weight('weight')} AS w FROM {name}_kept)
+)"""
+
+
 CONFORMED_TABLES_SQL = f"""
 WITH users_nulled AS (
   SELECT {", ".join(f"{_text_clean(c, "'NULL'", True)} AS {c}" for c in _USER_TEXT)}
@@ -127,23 +148,7 @@ dim_store_details AS (
   FROM stores_nulled
   WHERE country_code IS NOT NULL AND length(country_code) < 10
 ),
-products_kept AS (
-  SELECT * FROM product_catalog
-  WHERE product_name IS NOT NULL AND product_price IS NOT NULL AND weight IS NOT NULL
-    AND category IS NOT NULL AND "EAN" IS NOT NULL AND date_added IS NOT NULL
-    AND uuid IS NOT NULL AND removed IS NOT NULL AND product_code IS NOT NULL
-    AND "index" IS NOT NULL
-    AND ({_readable('weight')} OR length(weight) < 10)
-),
-dim_products AS (
-  SELECT product_code, product_name,
-         CAST(replace(product_price, '£', '') AS DOUBLE) AS product_price,
-         w AS weight, category, "EAN", {_mixed_date('date_added')} AS date_added,
-         {_uuid('uuid')} AS uuid, removed IS DISTINCT FROM 'Removed' AS still_available,
-         CASE WHEN w < 2 THEN 'Light' WHEN w < 40 THEN 'Mid_Sized' WHEN w < 140 THEN 'Heavy'
-              WHEN w >= 140 THEN 'Truck_Required' END AS weight_class
-  FROM (SELECT *, {_weight('weight')} AS w FROM products_kept)
-),
+{_products('dim_products', 'product_catalog', 'index')},
 fact_orders AS (
   SELECT {_uuid('date_uuid')} AS date_uuid, {_uuid('user_uuid')} AS user_uuid,
          card_number, store_code, product_code,
@@ -163,3 +168,24 @@ sale_amounts AS (
   FROM fact_orders f JOIN dim_products p USING (product_code)
 )
 """
+
+# Dated versions of each product, from the catalogue and its revisions.
+PRODUCT_VERSIONS_SQL = CONFORMED_TABLES_SQL + f"""
+, {_products('numbered_products', 'product_catalog', 'index', '"index" AS number, CAST(NULL AS TIMESTAMP) AS valid_from, ')}
+, {_products('revised_products', 'product_revisions', 'revision', 'revision AS number, delivered_at AS valid_from, ')}
+, starts AS (
+  SELECT * FROM (SELECT * FROM numbered_products UNION ALL SELECT * FROM revised_products)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY product_code, valid_from ORDER BY number DESC) = 1
+),
+compared AS (
+  SELECT *, (product_name, product_price, weight, category, "EAN", date_added, uuid, still_available, weight_class) AS vals FROM starts
+),
+changed AS (
+  SELECT * FROM compared QUALIFY vals IS DISTINCT FROM LAG(vals) OVER (PARTITION BY product_code ORDER BY valid_from NULLS FIRST)
+),
+versions AS (
+  SELECT product_code, ROW_NUMBER() OVER w AS version, valid_from, LEAD(valid_from) OVER w AS valid_to, LEAD(valid_from) OVER w IS NULL AS is_current,
+         product_name, product_price, weight, category, "EAN", date_added, uuid, still_available, weight_class
+  FROM changed WINDOW w AS (PARTITION BY product_code ORDER BY valid_from NULLS FIRST)
+)
+"""
