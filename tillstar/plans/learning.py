@@ -12,10 +12,11 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler, NGram, IndexToString)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.measures import money
 from tillstar.plans.star import StarSchema
+from tillstar.session import checkpoint_root
 
 SPLIT_SEED = 7
 TRAIN_SHARE = 0.8
@@ -144,30 +145,37 @@ def customer_churn_risk(spark: SparkSession, raw_folder: str, horizon_days: int
     features from purchases before the cutoff (days since last purchase,
     purchase count, spend, tenure, account age) and the label "no purchase
     in the following ``horizon_days``". The fitted logistic regression then
-    scores every customer from their full history.
+    scores every customer from their full history. Sale lines are joined once
+    and added up per customer and day; all else reads these sums.
     """
+    checkpoint_root(spark)
     star = StarSchema(spark, raw_folder)
-    lines = star.sale_lines(product_cols=["product_price"], date_cols=["date_time"],
-                            user_cols=["join_date"])
-    lines = lines.withColumn("day", F.to_date("date_time"))
-    latest = lines.agg(F.max("day").alias("latest"))
+    lines = star.sale_lines(product_cols=["product_price"], date_cols=["date_time"]).filter("user_uuid is not null")
+    days = lines.groupBy("user_uuid", F.to_date("date_time").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    accounts = star.users.groupBy("user_uuid").agg(F.max("join_date").alias("join_date"), F.count(F.lit(1)).alias("copies"))
+    days = days.join(accounts, "user_uuid").checkpoint()
+    latest = days.agg(F.max("day").alias("latest"))
     cutoff = latest.select(F.date_sub("latest", horizon_days).alias("cutoff"), "latest")
 
-    def features(rows: DataFrame, asof: str) -> DataFrame:
-        return rows.groupBy("user_uuid", asof).agg(
-            F.datediff(F.col(asof), F.max("day")).cast("double").alias("recency"),
-            F.log1p(F.count(F.lit(1))).alias("log_lines"),
-            F.log1p(F.coalesce(F.sum("amount"), F.lit(0)).cast("double")).alias("log_spend"),
-            F.datediff(F.max("day"), F.min("day")).cast("double").alias("tenure"),
-            F.coalesce(F.datediff(F.col(asof), F.max("join_date")), F.lit(0)).cast("double")
-            .alias("account_age"))
-
-    past = lines.crossJoin(F.broadcast(cutoff)).filter(F.col("day") <= F.col("cutoff"))
-    train = features(past, "cutoff")
-    later = (lines.crossJoin(F.broadcast(cutoff)).filter(F.col("day") > F.col("cutoff"))
-             .select("user_uuid").distinct().withColumn("bought", F.lit(1.0)))
-    train = train.join(later, "user_uuid", "left").withColumn(
-        "label", F.when(F.col("bought").isNull(), 1.0).otherwise(0.0))
+    def history(rows: Column) -> Column:
+        """One customer's purchases on the days for which ``rows`` holds; a line counts once for each account with its key."""
+        of = lambda c: F.when(rows, F.col(c))
+        return F.struct(F.min(of("day")).alias("first"), F.max(of("day")).alias("last"), F.sum(of("n") * F.col("copies")).alias("n"),
+                        (F.sum(of("amount")) * F.first("copies")).cast("double").alias("spend"))
+
+    customers = (days.crossJoin(F.broadcast(cutoff)).groupBy("user_uuid", "cutoff", "latest")
+                 .agg(F.max("join_date").alias("join_date"), history(F.col("day") <= F.col("cutoff")).alias("past"), history(F.lit(True)).alias("all"))
+                 .checkpoint())
+
+    def features(part: str, asof: str) -> DataFrame:
+        return customers.filter(F.col(f"{part}.n").isNotNull()).select(
+            "user_uuid", F.datediff(asof, f"{part}.last").cast("double").alias("recency"),
+            F.log1p(f"{part}.n").alias("log_lines"), F.log1p(F.coalesce(f"{part}.spend", F.lit(0.0))).alias("log_spend"),
+            F.datediff(f"{part}.last", f"{part}.first").cast("double").alias("tenure"),
+            F.coalesce(F.datediff(asof, "join_date"), F.lit(0)).cast("double").alias("account_age"),
+            F.when(F.col("all.last") > F.col("cutoff"), 0.0).otherwise(1.0).alias("label"))
+
+    train = features("past", "cutoff")
     cols = ["recency", "log_lines", "log_spend", "tenure", "account_age"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
@@ -175,8 +183,7 @@ def customer_churn_risk(spark: SparkSession, raw_folder: str, horizon_days: int
                            regParam=0.01, standardization=True),
     ])
     model = pipeline.fit(train)
-    now = features(lines.crossJoin(F.broadcast(latest)), "latest")
-    scored = model.transform(now)
+    scored = model.transform(features("all", "latest"))
     return scored.select("user_uuid", "recency", F.expm1("log_lines").cast("long")
                          .alias("n_lines"),
                          vector_to_array("probability")[1].alias("churn_risk"))
