@@ -4,12 +4,18 @@ import re
 
 import pytest
 
-from tillstar.plans import learning
+from tillstar.plans import learning, mart
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_cube_multiplies_lines_only_after_their_shuffle(spark, small_dir):
+    after = re.split("Expand|Generate", plan(mart.sales_cube(spark, small_dir)))
+    assert len(after) == 2
+    assert not [line for line in after[0].splitlines() if "Exchange" in line and "user_uuid" in line]
+
+
 def test_churn_is_learned_and_scored_from_stored_sums(spark, medium_dir):
     assert "parquet" not in plan(learning.customer_churn_risk(spark, medium_dir))

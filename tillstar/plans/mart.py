@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillstar.functions.measures import line_amount, money
@@ -35,16 +33,19 @@ def build_sales_mart(spark: SparkSession, raw_folder: str, warehouse_dir: str |
 def sales_cube(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Sales, sale lines and distinct buyers for every combination of country, store type, category and year, subtotals included.
 
-    Lines are first added up per buyer within each of the sixteen groupings, so
+    Lines are first added up per buyer, then within each of the sixteen groupings, so
     that distinct buyers are exact and no group, not even the grand total,
     brings its lines together in one task.
     """
     lines = StarSchema(spark, raw_folder).sale_lines(product_cols=["product_price", "category"], date_cols=["date_time"], store_cols=["country_code", "store_type"])
     lines = (lines.withColumn("year", F.year("date_time")).groupBy(*CUBE_DIMENSIONS, "user_uuid")
              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("amount")))
-    sets = [[*chosen, "user_uuid"] for n in range(5) for chosen in combinations(CUBE_DIMENSIONS, n)]
-    names = F.concat_ws("+", *(F.when(F.grouping(c) == 0, c) for c in CUBE_DIMENSIONS))
-    buyers = lines.groupingSets([[F.col(c) for c in s] for s in sets], *CUBE_DIMENSIONS, "user_uuid").agg(
-        names.alias("grouped_by"), F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
-    return (buyers.groupBy("grouped_by", *CUBE_DIMENSIONS)
+    # With all rows of a buyer in one partition, the buyer's sums for every grouping are made there, without another shuffle.
+    chosen = {c: F.col("chosen").bitwiseAND(1 << i) != 0 for i, c in enumerate(CUBE_DIMENSIONS)}
+    rows = lines.repartition("user_uuid").withColumn("chosen", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(chosen) - 1))))
+    rows = rows.withColumns({c: F.when(is_in, F.col(c)) for c, is_in in chosen.items()})
+    buyers = rows.groupBy("chosen", *CUBE_DIMENSIONS, "user_uuid").agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
+    cube = (buyers.groupBy("chosen", *CUBE_DIMENSIONS)
             .agg(F.sum("n_lines").alias("n_lines"), F.count("user_uuid").alias("buyers"), money(F.sum("amount")).alias("total_sales")))
+    return cube.select(F.concat_ws("+", *(F.when(is_in, F.lit(c)) for c, is_in in chosen.items())).alias("grouped_by"),
+                       *CUBE_DIMENSIONS, "n_lines", "buyers", "total_sales")
