@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillstar.plans import learning, mart
+from tillstar.plans import customers, learning, mart
 
 
 def plan(df) -> str:
@@ -19,3 +19,7 @@ def test_the_cube_multiplies_lines_only_after_their_shuffle(spark, small_dir):
 
 def test_churn_is_learned_and_scored_from_stored_sums(spark, medium_dir):
     assert "parquet" not in plan(learning.customer_churn_risk(spark, medium_dir))
+
+
+def test_scores_are_not_joined_back_to_customers(spark, small_dir):
+    assert "hashpartitioning(user_uuid" not in plan(customers.customer_rfm_segments(spark, small_dir))

@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.measures import money
+from tillstar.operators.joins import keep_matching
 from tillstar.operators.ordering import equal_groups, global_row_number
 from tillstar.operators.relational import ranked_top_k
 from tillstar.plans.star import StarSchema
 from tillstar.session import checkpoint_root
 
 
-def customer_lines(star: StarSchema) -> DataFrame:
-    """Sale lines whose user, product and date all match, with amount and sale time."""
-    return star.sale_lines(product_cols=["product_price"], date_cols=["date_time"],
-                           require_user=True)
-
-
 def customer_lifetime_value_of(star: StarSchema) -> DataFrame:
-    return (customer_lines(star).groupBy("user_uuid")
+    """Sums over sale lines whose user, product and date all match; users are looked up once their lines are added up."""
+    lines = star.sale_lines(product_cols=["product_price"], date_cols=["date_time"]).filter("user_uuid is not null")
+    sums = (lines.groupBy("user_uuid")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.sum("product_quantity").cast("long").alias("units"),
                  money(F.sum("amount")).alias("total_sales"),
                  F.min("date_time").alias("first_purchase"),
                  F.max("date_time").alias("last_purchase")))
+    return keep_matching(sums, star.users, "user_uuid")
 
 
 def customer_lifetime_value(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -36,28 +34,19 @@ def customer_rfm_segments(spark: SparkSession, raw_folder: str) -> DataFrame:
 
     Each score splits the users into five groups as equal as possible by a
     total order (ties broken by ``user_uuid``); positions come from a
-    range-partitioned numbering, never from one global window.
+    range-partitioned numbering, never from one global window. Each numbering
+    adds its column to the rows of the one before, so none is joined back.
     """
     checkpoint_root(spark)
-    clv = customer_lifetime_value_of(StarSchema(spark, raw_folder))
-    latest = clv.agg(F.max(F.to_date("last_purchase")).alias("latest"))
-    base = (clv.crossJoin(F.broadcast(latest))
-            .select("user_uuid",
-                    F.datediff("latest", F.to_date("last_purchase")).alias("recency_days"),
-                    F.col("n_lines").alias("frequency"),
-                    F.coalesce("total_sales", F.lit(0).cast("decimal(18,2)")).alias("monetary"))
-            .checkpoint())
-    n_users = base.agg(F.count(F.lit(1)).alias("n"))
-
-    def score(order, name: str) -> DataFrame:
-        ranked = global_row_number(base, order, "_pos")
-        return (ranked.crossJoin(F.broadcast(n_users))
-                .select("user_uuid", equal_groups("_pos", "n").alias(name)))
-
-    r = score([F.desc("recency_days"), F.asc("user_uuid")], "r_score")
-    f = score([F.asc("frequency"), F.asc("user_uuid")], "f_score")
-    m = score([F.asc("monetary"), F.asc("user_uuid")], "m_score")
-    out = base.join(r, "user_uuid").join(f, "user_uuid").join(m, "user_uuid")
+    clv = customer_lifetime_value_of(StarSchema(spark, raw_folder)).select(
+        "user_uuid", F.to_date("last_purchase").alias("last_day"), F.col("n_lines").alias("frequency"),
+        F.coalesce("total_sales", F.lit(0).cast("decimal(18,2)")).alias("monetary")).checkpoint()
+    totals = clv.agg(F.max("last_day").alias("latest"), F.count(F.lit(1)).alias("n"))
+    out = clv
+    for name, order in (("r_score", F.asc_nulls_last("last_day")), ("f_score", F.asc("frequency")), ("m_score", F.asc("monetary"))):
+        out = global_row_number(out, [order, F.asc("user_uuid")], name)
+    out = out.crossJoin(F.broadcast(totals)).withColumns(
+        {"recency_days": F.datediff("latest", "last_day"), **{c: equal_groups(c, "n") for c in ("r_score", "f_score", "m_score")}})
     return out.select("user_uuid", F.col("recency_days").cast("int").alias("recency_days"),
                       "frequency", "monetary", "r_score", "f_score", "m_score",
                       F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
