@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillstar.plans import customers, learning, mart
+from tillstar.plans import catalogue, customers, learning, mart
 
 
 def plan(df) -> str:
@@ -23,3 +23,18 @@ def test_churn_is_learned_and_scored_from_stored_sums(spark, medium_dir):
 
 def test_scores_are_not_joined_back_to_customers(spark, small_dir):
     assert "hashpartitioning(user_uuid" not in plan(customers.customer_rfm_segments(spark, small_dir))
+
+
+def test_more_purchases_are_learned_in_more_blocks(spark, medium_dir, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+    blocks, fit = [], ALS.fit
+
+    def noted(als, purchases):
+        blocks.append((als.getNumUserBlocks(), als.getNumItemBlocks(), purchases.count()))
+        return fit(als, purchases)
+
+    monkeypatch.setattr(ALS, "fit", noted)
+    monkeypatch.setattr(catalogue, "PURCHASES_PER_BLOCK", 400)
+    assert catalogue.recommend_products(spark, medium_dir).count()
+    users, items, n = blocks[0]
+    assert users == items > 10 and n <= 400 * users
