@@ -91,3 +91,26 @@ def test_distances(spark):
     km = lambda *at: spark.range(1).select(great_circle_km(*map(F.lit, at))).first()[0]
     assert km(0.0, 0.0, 0.0, 180.0) == pytest.approx(6371.0 * 3.141592653589793)
     assert km(51.5, -0.1, 51.5, -0.1) == 0 and km(0.0, 179.5, 0.0, -179.5) == pytest.approx(111.19, abs=0.01)
+
+
+def test_the_cube_counts_missing_values_as_groups_and_missing_buyers_not_at_all(spark, monkeypatch):
+    from datetime import datetime
+    from itertools import combinations
+
+    from tillstar.functions.measures import money
+
+    some = lambda i, values: values[i * i % 7 % len(values)]
+    lines = [(some(i, ["u", None, "v", "w"]), some(i + 1, ["DE", None, "GB"]), some(i // 2, [None, "Mall"]), some(i // 3, ["toys", None, "pets"]),
+              some(i // 5, [datetime(2020, 1, 1), None, datetime(2021, 1, 1)]), some(i, [3, None])) for i in range(60)]
+    frame = spark.createDataFrame(lines, "user_uuid string, country_code string, store_type string, category string, date_time timestamp_ntz, amount int")
+    monkeypatch.setattr(mart.StarSchema, "sale_lines", lambda *_, **__: frame.withColumn("amount", money("amount")))
+    expected = set()
+    for chosen in (c for n in range(5) for c in combinations(range(4), n)):
+        groups = {}
+        for user, *values, time, amount in lines:
+            values = [*values, time and time.year]
+            groups.setdefault(tuple(v if i in chosen else None for i, v in enumerate(values)), []).append((user, amount))
+        name = "+".join(mart.CUBE_DIMENSIONS[i] for i in chosen)
+        expected |= {(name, *key, len(rows), len({u for u, _ in rows} - {None}), sum(a for _, a in rows if a) if any(a for _, a in rows) else None) for key, rows in groups.items()}
+    found = mart.sales_cube(spark, "").collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected

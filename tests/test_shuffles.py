@@ -17,6 +17,10 @@ def test_the_cube_multiplies_lines_only_after_their_shuffle(spark, small_dir):
     assert not [line for line in after[0].splitlines() if "Exchange" in line and "user_uuid" in line]
 
 
+def test_the_cube_keeps_no_list_of_buyers_for_each_grouping(spark, small_dir):
+    assert "user_uuid" not in re.split("Expand|Generate", plan(mart.sales_cube(spark, small_dir)))[0]
+
+
 def test_churn_is_learned_and_scored_from_stored_sums(spark, medium_dir):
     assert "parquet" not in plan(learning.customer_churn_risk(spark, medium_dir))
 

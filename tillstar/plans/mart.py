sales_cube: count buyers from sorted rows instead of one large hash table

Symptom: With 10 million sale lines and 3 GB of heap for 8 tasks, the cube spilled 11.9 GB to disk.
Evidence: 11.7 GB of it came from one stage, which repeated every buyer's rows for sixteen groupings and kept all of them in a hash table.
Fix: Rows are sorted by buyer, and those that begin a new combination of values are counted. Only the sums per combination are repeated for the groupings.
Effect: at 1 GB of input CPU 1626 -> 688 s, shuffle 2.72 -> 2.72 GB, spill 10.97 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 101 -> 16 s, peak JVM execution memory of a task 2114 -> 1175 MB; at 6 GB of input CPU 7967 -> 2583 s, shuffle 16.40 -> 16.41 GB, spill 67.93 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 115 -> 23 s, peak JVM execution memory of a task 4530 -> 1275 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.functions.measures import line_amount, money
 from tillstar.operators.joins import add_dimension
@@ -13,6 +13,9 @@ from tillstar.sources import warehouse as wh
 MART_COLUMNS = ["date_uuid", "date_time", "time_period", "user_uuid", "customer_country", "card_provider", "store_code", "store_type", "locality",
                 "store_country", "continent", "product_code", "product_name", "category", "weight_class", "product_price", "product_quantity", "amount"]
 CUBE_DIMENSIONS = ("country_code", "store_type", "category", "year")
+#: Every set of dimensions, from none to all, is the beginning of one of these orders.
+CUBE_ORDERS = (CUBE_DIMENSIONS, ("store_type", "category", "year"), ("category", "year", "country_code"), ("year", "country_code", "store_type"),
+               ("country_code", "category"), ("store_type", "year"))
 
 
 def sales_mart(star: StarSchema) -> DataFrame:
@@ -33,19 +36,29 @@ def build_sales_mart(spark: SparkSession, raw_folder: str, warehouse_dir: str |
 def sales_cube(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Sales, sale lines and distinct buyers for every combination of country, store type, category and year, subtotals included.
 
-    Lines are first added up per buyer, then within each of the sixteen groupings, so
-    that distinct buyers are exact and no group, not even the grand total,
-    brings its lines together in one task.
+    Lines are first added up per buyer. With a buyer's rows in order, those that
+    begin a new combination of values are told from the row before, so distinct
+    buyers are exact and no task keeps the buyers of every group. Only the sums
+    for all four dimensions are then repeated for the sixteen groupings.
     """
     lines = StarSchema(spark, raw_folder).sale_lines(product_cols=["product_price", "category"], date_cols=["date_time"], store_cols=["country_code", "store_type"])
-    lines = (lines.withColumn("year", F.year("date_time")).groupBy(*CUBE_DIMENSIONS, "user_uuid")
-             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("amount")))
-    # With all rows of a buyer in one partition, the buyer's sums for every grouping are made there, without another shuffle.
+    rows = (lines.withColumn("year", F.year("date_time")).groupBy(*CUBE_DIMENSIONS, "user_uuid")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("amount")))
+    is_new = {}
+    for k, order in enumerate(CUBE_ORDERS):
+        sorted_rows = Window.partitionBy("user_uuid").orderBy(*order)
+        alike = F.when(F.row_number().over(sorted_rows) == 1, -1)  # how many leading values are those of the row before; -1 without such a row
+        for n, c in enumerate(order):
+            alike = alike.when(~F.lag(c).over(sorted_rows).eqNullSafe(F.col(c)), n)
+        rows = rows.withColumn(f"alike_{k}", alike.otherwise(len(order)))
+        is_new |= {frozenset(order[:n]): F.col(f"alike_{k}") < n for n in range(len(order) + 1)}
+    groupings = [[c for i, c in enumerate(CUBE_DIMENSIONS) if number & 1 << i] for number in range(2 ** len(CUBE_DIMENSIONS))]
+    cells = rows.groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"),
+        F.array(*(F.count_if(F.col("user_uuid").isNotNull() & is_new[frozenset(g)]) for g in groupings)).alias("new_buyers"))
     chosen = {c: F.col("chosen").bitwiseAND(1 << i) != 0 for i, c in enumerate(CUBE_DIMENSIONS)}
-    rows = lines.repartition("user_uuid").withColumn("chosen", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(chosen) - 1))))
-    rows = rows.withColumns({c: F.when(is_in, F.col(c)) for c, is_in in chosen.items()})
-    buyers = rows.groupBy("chosen", *CUBE_DIMENSIONS, "user_uuid").agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
-    cube = (buyers.groupBy("chosen", *CUBE_DIMENSIONS)
-            .agg(F.sum("n_lines").alias("n_lines"), F.count("user_uuid").alias("buyers"), money(F.sum("amount")).alias("total_sales")))
+    cells = cells.select(*CUBE_DIMENSIONS, "n_lines", "amount", F.posexplode("new_buyers").alias("chosen", "buyers"))
+    cube = (cells.withColumns({c: F.when(is_in, F.col(c)) for c, is_in in chosen.items()}).groupBy("chosen", *CUBE_DIMENSIONS)
+            .agg(F.sum("n_lines").alias("n_lines"), F.sum("buyers").alias("buyers"), money(F.sum("amount")).alias("total_sales")))
     return cube.select(F.concat_ws("+", *(F.when(is_in, F.lit(c)) for c, is_in in chosen.items())).alias("grouped_by"),
                        *CUBE_DIMENSIONS, "n_lines", "buyers", "total_sales")
