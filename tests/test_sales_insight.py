@@ -114,3 +114,15 @@ def test_the_cube_counts_missing_values_as_groups_and_missing_buyers_not_at_all(
         expected |= {(name, *key, len(rows), len({u for u, _ in rows} - {None}), sum(a for _, a in rows if a) if any(a for _, a in rows) else None) for key, rows in groups.items()}
     found = mart.sales_cube(spark, "").collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_pairs_leave_out_missing_keys_and_count_repeated_lines_once(spark, monkeypatch):
+    baskets = {("u", "monday"): "abc", ("v", "monday"): "abd", ("v", "friday"): "a", (None, "friday"): "ab", ("w", "undated"): "ab", ("w", "unknown"): "ab", ("w", None): "ab"}
+    orders = spark.createDataFrame([(user, product, day) for (user, day), products in baskets.items() for product in [*products, products[0], None]],
+                                   "user_uuid string, product_code string, date_uuid string")
+    days = spark.createDataFrame([("monday", "2024-01-01"), ("monday", "2024-01-01"), ("friday", "2024-01-05"), ("undated", None), (None, "2024-01-05")], "date_uuid string, day string")
+    monkeypatch.setattr(behaviour.StarSchema, "orders", orders)
+    monkeypatch.setattr(behaviour.StarSchema, "date_times", days.select("date_uuid", F.col("day").cast("timestamp_ntz").alias("date_time")))
+    # The basket without a date counts as one, but forms no pair.
+    assert [tuple(r) for r in behaviour.products_bought_together(spark, "").collect()] == [("a", "b", 2, 2 / 4, 2 / 4)]
+    assert behaviour.products_bought_together(spark, "", 3).count() == 0

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillstar.plans import catalogue, customers, learning, mart
+from tillstar.plans import behaviour, catalogue, customers, learning, mart
 
 
 def plan(df) -> str:
@@ -21,6 +21,10 @@ def test_the_cube_keeps_no_list_of_buyers_for_each_grouping(spark, small_dir):
     assert "user_uuid" not in re.split("Expand|Generate", plan(mart.sales_cube(spark, small_dir)))[0]
 
 
+def test_baskets_are_shuffled_only_to_form_pairs(spark, small_dir):
+    assert plan(behaviour.products_bought_together(spark, small_dir)).count("Exchange hashpartitioning(user_uuid") == 2
+
+
 def test_churn_is_learned_and_scored_from_stored_sums(spark, medium_dir):
     assert "parquet" not in plan(learning.customer_churn_risk(spark, medium_dir))
 
